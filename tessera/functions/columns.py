@@ -65,7 +65,7 @@ def combine_day_hour(day: Column | str, hour: Column | str) -> Column:
     mm = F.coalesce(F.nullif(F.regexp_extract(h, r"^([0-9]{1,2})(:([0-9]{2}))?$", 3), F.lit("")).try_cast("int"), F.lit(0))
     d = _col(day)
     ok = (m != "") & hh.between(0, 23) & mm.between(0, 59) & d.isNotNull()
-    ts = F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), hh, mm, F.lit(0))
+    ts = F.try_make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), hh, mm, F.lit(0))
     return F.when(ok, ts)
 
 
@@ -92,8 +92,8 @@ def normalize_date(c: Column | str) -> Column:
     rfc = F.regexp_extract(text, r"^(?:[A-Za-z]{3},\s*)?([0-9]{1,2}\s+[A-Za-z]{3}\s+[0-9]{4})", 1)
     rfc_norm = F.regexp_replace(rfc, r"\s+", " ")
     return F.coalesce(
-        F.try_to_date(F.nullif(iso, F.lit("")), F.lit("yyyy-MM-dd")),
-        F.try_to_date(F.nullif(rfc_norm, F.lit("")), F.lit("d MMM yyyy")),
+        F.try_to_date(F.nullif(iso, F.lit("")), "yyyy-MM-dd"),
+        F.try_to_date(F.nullif(rfc_norm, F.lit("")), "d MMM yyyy"),
     )
 
 

@@ -1,0 +1,20 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may hold and still be broadcast to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it.
+
+    Above ``max_rows`` the side is returned unchanged, so the planner falls
+    back to a shuffle join (with adaptive skew splitting) instead.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df

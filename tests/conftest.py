@@ -73,8 +73,18 @@ def duck_rows(root: str, sql: str, tables: list[str], digits=6):
     return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
 
 
-def assert_same(df, root, sql, tables, digits=6):
-    got = rows_of(df, digits)
-    want = duck_rows(root, sql, tables, digits)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, root, sql, tables, digits=4):
+    """Same rows as the SQL: sorted on rounded values, compared with a tolerance."""
+    got = sorted(rows_of(df, 12), key=lambda r: repr(tuple(_norm(x, digits) for x in r)))
+    want = sorted(duck_rows(root, sql, tables, 12), key=lambda r: repr(tuple(_norm(x, digits) for x in r)))
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, bad[:3]
