@@ -66,35 +66,53 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[tuple[str, boo
         _BLOCK, _OFFSET, "_local")
 
 
+def _value_buckets(df: DataFrame, value: str, buckets: int, relative_error: float) -> DataFrame:
+    """Add ``_block``: the range of ``value`` among approximate-quantile cut points."""
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.approxQuantile(value, probs, relative_error) if buckets > 1 else []
+    cuts = sorted(set(float(c) for c in cuts))
+    keyed = df.withColumn("_key", F.col(value).cast("double"))
+    if not cuts:
+        return keyed.withColumn(_BLOCK, F.lit(0.0))
+    # Binary search over the bounded list of cut points.
+    splits = [float("-inf")] + cuts + [float("inf")]
+    return Bucketizer(splits=splits, inputCol="_key", outputCol=_BLOCK).transform(keyed)
+
+
+def cumulative_before(per_value: DataFrame, value: str, cols: Sequence[str], buckets: int = 1024,
+                      relative_error: float = 1e-3) -> DataFrame:
+    """Add ``<col>_before``: the sum of ``col`` over rows with a smaller ``value``.
+
+    ``per_value`` holds one row per distinct, non-null value.  Values are
+    cut into ranges at approximate quantiles (a bounded list, the only
+    thing returned to the driver); each range adds the totals of all
+    earlier ranges to a running sum inside itself.
+    """
+    keyed = _value_buckets(per_value.where(F.col(value).isNotNull()), value, buckets, relative_error)
+    totals = keyed.groupBy(_BLOCK).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    ahead = Window.orderBy(F.col(_BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_BLOCK, *[F.coalesce(F.sum(f"_t_{c}").over(ahead), F.lit(0)).alias(f"_o_{c}")
+                                      for c in cols])
+    inside = Window.partitionBy(_BLOCK).orderBy(F.col("_key")).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_l_{c}") for c in cols])
+    # One offset row per range: bounded by ``buckets``.
+    joined = local.join(F.broadcast(offsets), _BLOCK)
+    out = joined.select(*per_value.columns,
+                        *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"{c}_before") for c in cols])
+    return out
+
+
 def value_ranks(df: DataFrame, value: str, out: str = "rank", ascending: bool = True,
                 buckets: int = 1024, relative_error: float = 1e-3) -> DataFrame:
     """SQL ``rank()`` over the whole table ordered by a numeric ``value``.
 
     Tied values share the lowest rank.  Rows are first counted per distinct
-    value (partial aggregation absorbs hot values); the distinct values are
-    cut into ``buckets`` ranges at approximate quantiles, a bounded list that
-    is the only thing returned to the driver, and ranks are offsets of the
-    earlier ranges plus a running count inside each range.
+    value (partial aggregation absorbs hot values), then ranked with
+    :func:`cumulative_before`.
     """
-    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).where(F.col(value).isNotNull())
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = per_value.approxQuantile(value, probs, relative_error) if buckets > 1 else []
-    cuts = sorted(set(float(c) for c in cuts))
-    sign = 1.0 if ascending else -1.0
-    keyed = per_value.withColumn("_key", F.col(value).cast("double") * F.lit(sign))
-    if not ascending:
-        cuts = sorted(-c for c in cuts)
-    if cuts:
-        # Bucket of a value: binary search over the bounded list of cut points.
-        splits = [float("-inf")] + cuts + [float("inf")]
-        keyed = Bucketizer(splits=splits, inputCol="_key", outputCol=_BLOCK).transform(keyed)
-    else:
-        keyed = keyed.withColumn(_BLOCK, F.lit(0.0))
-    totals = keyed.groupBy(_BLOCK).agg(F.sum("_n").alias(_COUNT))
-    ahead = Window.orderBy(F.col(_BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn(_OFFSET, F.coalesce(F.sum(_COUNT).over(ahead), F.lit(0))).drop(_COUNT)
-    inside = Window.partitionBy(_BLOCK).orderBy(F.col("_key")).rowsBetween(Window.unboundedPreceding, -1)
-    local = keyed.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    ranked = local.join(F.broadcast(offsets), on=_BLOCK).select(
-        F.col(value), (F.col(_OFFSET) + F.col("_before") + 1).cast("bigint").alias(out))
-    return df.join(ranked, on=value, how="left")
+    key = F.col(value) if ascending else -F.col(value)
+    per_value = df.groupBy(key.cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    before = cumulative_before(per_value, "_v", ["_n"], buckets, relative_error)
+    ranked = before.select(F.col("_v"), (F.col("_n_before") + 1).cast("bigint").alias(out))
+    keyed = df.withColumn("_v", key.cast("double"))
+    return keyed.join(ranked, "_v", "left").drop("_v")
