@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import models as mo
 from tessera.operators import profiling as pr
-from tessera.plans.common import load, output_dir
+from tessera.plans.common import load, output_dir, staged
 from tessera.sources import write_parquet
 
 SURVEY = "health_survey"
@@ -322,7 +322,7 @@ def _survey_frames(spark: SparkSession, root: str, scaled: bool = False):
     if scaled:
         s = pr.standardize(s, s.where(F.col("split") == "train"), SURVEY_FEATURES)
     data = mo.assemble(s.select(KEY, "split", LABEL, *SURVEY_FEATURES), SURVEY_FEATURES, LABEL)
-    return data
+    return staged(data, "survey_features")
 
 
 def forest_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -365,8 +365,9 @@ def rbf_svm_classifier(spark: SparkSession, root: str, c: float = 0.1) -> DataFr
     var = pr.long_values(scaled.where(F.col("split") == "train"), SURVEY_FEATURES).agg(
         F.var_pop("value")).first()[0]
     gamma = 1.0 / (len(SURVEY_FEATURES) * var) if var else 1.0
-    mapped = mo.random_fourier_features(scaled.select(KEY, "split", F.col(LABEL).cast("double").alias("label"),
-                                                      *SURVEY_FEATURES), SURVEY_FEATURES, gamma, seed=SEED)
+    mapped = staged(mo.random_fourier_features(scaled.select(KEY, "split", F.col(LABEL).cast("double").alias("label"),
+                                                             *SURVEY_FEATURES), SURVEY_FEATURES, gamma, seed=SEED),
+                    "survey_fourier")
     model = mo.linear_svc(mapped.where(F.col("split") == "train"), c)
     pred = model.transform(mapped.where(F.col("split") == "test"))
     acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
@@ -392,7 +393,8 @@ def model_selection_grid(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated forest grid (trees x depth) with the one-standard-error choice."""
     s = survey_split(spark, root).where(F.col("split") == "train")
     folded = s.join(pr.assign_folds(s, KEY, LABEL, 5, SEED), KEY)
-    data = mo.assemble(folded.select(KEY, "fold", LABEL, *SURVEY_FEATURES), SURVEY_FEATURES, LABEL).cache()
+    data = staged(mo.assemble(folded.select(KEY, "fold", LABEL, *SURVEY_FEATURES), SURVEY_FEATURES, LABEL),
+                  "survey_folds").cache()
     results = []
     for trees in (50, 100, 300):
         for depth in (5, 10, 20):
