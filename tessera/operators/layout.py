@@ -57,8 +57,8 @@ def z_value(df: DataFrame, cols: Sequence[str], bits: int = 16) -> Column:
     k = len(cols)
     for bit in range(bits):
         for i, s in enumerate(scaled):
-            b = F.shiftright(s, bit).bitwise_and(F.lit(1))
-            z = z.bitwise_or(F.shiftleft(b, bit * k + i))
+            b = F.shiftright(s, bit).bitwiseAND(F.lit(1))
+            z = z.bitwiseOR(F.shiftleft(b, bit * k + i))
     return z
 
 
