@@ -7,6 +7,8 @@ seed and the row key so any engine can reproduce them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -395,15 +397,23 @@ def model_selection_grid(spark: SparkSession, root: str) -> DataFrame:
     folded = s.join(pr.assign_folds(s, KEY, LABEL, 5, SEED), KEY)
     data = staged(mo.assemble(folded.select(KEY, "fold", LABEL, *SURVEY_FEATURES), SURVEY_FEATURES, LABEL),
                   "survey_folds").cache()
+    settings = [(trees, depth) for trees in (50, 100, 300) for depth in (5, 10, 20)]
+
+    def fold_accuracy(job: tuple[int, int, int]) -> float:
+        trees, depth, k = job
+        model = mo.forest(data.where(F.col("fold") != k), trees, depth, 1, SEED, "sqrt")
+        pred = model.transform(data.where(F.col("fold") == k))
+        return pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+    # Independent fits run as concurrent Spark jobs from a few driver threads.
+    jobs = [(t, d, k) for t, d in settings for k in range(5)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        accs = list(pool.map(fold_accuracy, jobs))
     results = []
-    for trees in (50, 100, 300):
-        for depth in (5, 10, 20):
-            accs = []
-            for k in range(5):
-                model = mo.forest(data.where(F.col("fold") != k), trees, depth, 1, SEED, "sqrt")
-                pred = model.transform(data.where(F.col("fold") == k))
-                accs.append(pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0])
-            results.append({"trees": trees, "depth": depth, "mean": float(np.mean(accs)), "std": float(np.std(accs))})
+    for i, (trees, depth) in enumerate(settings):
+        fold_accs = accs[i * 5:(i + 1) * 5]
+        results.append({"trees": trees, "depth": depth, "mean": float(np.mean(fold_accs)),
+                        "std": float(np.std(fold_accs))})
     data.unpersist()
     pick = mo.one_standard_error(results, ["trees", "depth"])
     return spark.createDataFrame([(r["trees"], r["depth"], r["mean"], r["std"], i == pick) for i, r in enumerate(results)],
@@ -455,5 +465,6 @@ def decision_grid(spark: SparkSession, root: str, x: str = "BMI", y: str = "Age"
     ys = mo.grid_values(float(lo_y), float(hi_y), steps)
     mesh = spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in xs])).alias(x)).select(
         x, F.explode(F.array(*[F.lit(v) for v in ys])).alias(y))
-    out = model.transform(mo.assemble(mesh, [x, y]))
+    mesh = mesh.withColumn("features", mo.array_to_vector(F.array(F.col(x).cast("double"), F.col(y).cast("double"))))
+    out = model.transform(mesh)
     return out.select(x, y, F.col("prediction").alias("predicted"), mo.probability_of_one().alias("probability"))
