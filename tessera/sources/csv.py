@@ -75,3 +75,33 @@ def read_forum_csv(spark: SparkSession, path: str, schema: T.StructType = POSTS_
     cols = [F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
     return raw.where(ok).select(*cols)
+
+
+def read_feature_csv(spark: SparkSession, path: str, id_col: str = "id") -> DataFrame:
+    """A headed feature table with inferred types; the unnamed first column becomes ``id_col``.
+
+    Column names lose dots (``F.Undergrad`` becomes ``F_Undergrad``) so they
+    can be referenced without quoting.
+    """
+    df = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    names = {c: (id_col if (c.startswith("_c") or c.strip() == "") and i == 0 else c.replace(".", "_"))
+             for i, c in enumerate(df.columns)}
+    return df.withColumnsRenamed(names)
+
+
+def split_tagged_records(spark: SparkSession, path: str, schemas: dict[str, T.StructType],
+                         sep: str = ",") -> dict[str, DataFrame]:
+    """Route lines of mixed text files by their one-letter record prefix.
+
+    A line ``"<k><sep><fields>"`` belongs to kind ``k``; each kind is parsed
+    with its own schema.  Returns one DataFrame per kind.
+    """
+    lines = spark.read.text(path)
+    out = {}
+    for kind, schema in schemas.items():
+        body = lines.where(F.substring("value", 1, len(kind) + len(sep)) == F.lit(kind + sep)).select(
+            F.expr(f"substring(value, {len(kind) + len(sep) + 1})").alias("v"))
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parsed = body.select(F.from_csv("v", ddl, {"sep": sep, "quote": '"', "escape": '"'}).alias("r"))
+        out[kind] = parsed.select("r.*")
+    return out
