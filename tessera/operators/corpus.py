@@ -49,13 +49,15 @@ def conform(df: DataFrame, schema: T.StructType = ARTICLE_SCHEMA) -> DataFrame:
     return df.select(*cols)
 
 
-def load_corpus(articles: DataFrame) -> DataFrame:
+def load_corpus(articles: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per url, the latest scrape (last write wins), keyed by MD5 of the url.
 
     ``date`` is read as the calendar date written in RFC 822 or ISO text.
+    ``columns`` limits the carried payload (``scraped_at`` always decides),
+    so vectors are only shuffled by jobs that use them.
     """
     a = conform(articles)
-    payload = [c for c in a.columns if c not in ("url",)]
+    payload = [c for c in a.columns if c != "url" and (columns is None or c in columns or c == "scraped_at")]
     latest = a.groupBy("url").agg(F.max_by(F.struct(*payload), F.col("scraped_at")).alias("a"))
     out = latest.select(F.md5(F.encode("url", "UTF-8")).alias("doc_id"), "url", "a.*")
     return out.withColumn("date", normalize_date("date"))
@@ -112,9 +114,9 @@ def fit_bm25(counts: DataFrame, n_docs: int) -> Bm25Stats:
 
 
 def _l2_normalize(weights: DataFrame, col: str = "weight") -> DataFrame:
-    norms = weights.groupBy("doc_id").agg(F.sqrt(F.sum(F.col(col) * F.col(col))).alias("_norm"))
-    return weights.join(norms, "doc_id").withColumn(
-        col, F.when(F.col("_norm") > 0, F.col(col) / F.col("_norm")).otherwise(F.lit(0.0))).drop("_norm")
+    """Scale each document's weights to unit Euclidean length (a window over one document)."""
+    n = F.sqrt(F.sum(F.col(col) * F.col(col)).over(Window.partitionBy("doc_id")))
+    return weights.withColumn(col, F.when(n > 0, F.col(col) / n).otherwise(F.lit(0.0)))
 
 
 def bm25_transform(counts: DataFrame, stats: Bm25Stats, k: float = 1.2, b: float = 0.75,
@@ -123,20 +125,21 @@ def bm25_transform(counts: DataFrame, stats: Bm25Stats, k: float = 1.2, b: float
 
     ``(k + 1) tf / (tf + k (1 - b + b dl / avdl))``, times the smoothed idf,
     then each document scaled to unit length.  Terms unseen at fit time get
-    no idf and are dropped.
+    no idf and are dropped.  Document length and norm are window sums over
+    one document's terms (a bounded group), so no extra join is needed.
     """
-    dl = counts.groupBy("doc_id").agg(F.sum("count").alias("_dl"))
+    per_doc = Window.partitionBy("doc_id")
     tf = F.col("count").cast("double")
     if sublinear_tf:
         tf = F.lit(1.0) + F.log(tf)
     avdl = stats.avdl if stats.avdl > 0 else 1.0
-    sat = (F.lit(k + 1.0) * tf) / (tf + F.lit(k) * (F.lit(1.0 - b) + F.lit(b) * F.col("_dl") / F.lit(avdl)))
-    w = counts.join(dl, "doc_id")
+    dl = F.sum("count").over(per_doc)
+    sat = (F.lit(k + 1.0) * tf) / (tf + F.lit(k) * (F.lit(1.0 - b) + F.lit(b) * dl / F.lit(avdl)))
+    w = counts.select("doc_id", "term", sat.alias("weight"))
     if use_idf:
-        w = w.join(stats.df.select("term", smooth_idf(stats.n_docs).alias("_idf")), "term")
-        sat = sat * F.col("_idf")
-    out = w.select("doc_id", "term", sat.alias("weight"))
-    return _l2_normalize(out) if norm == "l2" else out
+        idf = stats.df.select("term", smooth_idf(stats.n_docs).alias("_idf"))
+        w = w.join(idf, "term").select("doc_id", "term", (F.col("weight") * F.col("_idf")).alias("weight"))
+    return _l2_normalize(w) if norm == "l2" else w
 
 
 def tfidf(counts: DataFrame, n_docs: int) -> DataFrame:

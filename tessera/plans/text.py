@@ -16,7 +16,7 @@ from tessera.operators import corpus as co
 from tessera.operators import search as so
 from tessera.operators import vectors as vo
 from tessera.operators import web
-from tessera.plans.common import load, output_dir
+from tessera.plans.common import load, output_dir, staged
 from tessera.sources import materialize, write_json_lines, write_parquet
 
 
@@ -125,9 +125,10 @@ def outgoing_links(spark: SparkSession, root: str, contains: str | None = "/noti
     return web.extract_links(web.parse_pages(load(spark, root, PAGES)), contains, exclude_rel)
 
 
-def corpus(spark: SparkSession, root: str) -> DataFrame:
-    """The deduplicated article corpus with vectors (latest copy per url)."""
-    return co.load_corpus(load(spark, root, ARTICLES))
+def corpus(spark: SparkSession, root: str, vectors: bool = False) -> DataFrame:
+    """The deduplicated article corpus (latest copy per url), with vectors only if asked."""
+    cols = ["title", "content", "date", "document_type"] + (["title_embedding", "content_embedding"] if vectors else [])
+    return co.load_corpus(load(spark, root, ARTICLES), cols)
 
 
 CORPUS_COLUMNS = ("doc_id", "url", "title", "content", "date", "document_type", "scraped_at")
@@ -140,8 +141,9 @@ def article_corpus_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, root: str, stopwords: Sequence[str] = (), min_df: int = 2) -> tuple[DataFrame, int]:
-    c = corpus(spark, root)
-    return co.term_counts(c, stopwords, min_df), c.count()
+    """Term counts written once to the work area (they feed several aggregates) and the document count."""
+    c = staged(corpus(spark, root).select("doc_id", "title", "content"), "corpus_text")
+    return staged(co.term_counts(c, stopwords, min_df), "term_counts"), c.count()
 
 
 def term_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -171,9 +173,11 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return co.word_count(load(spark, root, ARTICLES, "content"))
 
 
-def index(spark: SparkSession, root: str) -> tuple[DataFrame, so.Index]:
+def index(spark: SparkSession, root: str, terms: DataFrame | None = None) -> tuple[DataFrame, so.Index]:
+    """The corpus and its index; with ``terms`` (a query's analysed terms) postings cover only those."""
     c = corpus(spark, root)
-    return c, so.build_index(c)
+    listed = None if terms is None else [r["term"] for r in terms.select("term").distinct().collect()]
+    return c, so.build_index(c, terms=listed)
 
 
 def build_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -189,14 +193,16 @@ def build_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def lexical_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, operator: str = "or") -> DataFrame:
     """BM25 ranking of documents for a text query, title boosted twice."""
-    _, ix = index(spark, root)
-    return so.match(ix, so.query_terms(spark, [("q", query)]), operator).select("doc_id", "score")
+    qterms = so.query_terms(spark, [("q", query)])
+    _, ix = index(spark, root, qterms)
+    return so.match(ix, qterms, operator).select("doc_id", "score")
 
 
 def phrase_search(spark: SparkSession, root: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:
     """Documents and fields containing the phrase as consecutive terms."""
-    _, ix = index(spark, root)
-    return so.match_phrase(ix, so.query_terms(spark, [("q", phrase)])).select("doc_id", "field", "occurrences")
+    pterms = so.query_terms(spark, [("q", phrase)])
+    _, ix = index(spark, root, pterms)
+    return so.match_phrase(ix, pterms).select("doc_id", "field", "occurrences")
 
 
 def bool_search(spark: SparkSession, root: str) -> DataFrame:
@@ -227,8 +233,8 @@ def spelling_suggestions(spark: SparkSession, root: str, text: str = DEFAULT_FUZ
 
 def search_highlight(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """Every hit of the query with its marked title and up to three marked content fragments."""
-    c, ix = index(spark, root)
     qterms = so.query_terms(spark, [("q", query)])
+    c, ix = index(spark, root, qterms)
     hits = so.match(ix, qterms).select("doc_id", "score").join(c.select("doc_id", "title", "content"), "doc_id")
     terms = [r["term"] for r in qterms.select("term").distinct().collect()]
     return so.highlight(hits, terms).select("doc_id", "score", "title_highlight", "fragments")
@@ -242,7 +248,7 @@ def news_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, page
 
 
 def _vector_docs(spark: SparkSession, root: str) -> DataFrame:
-    return corpus(spark, root).select("doc_id", "date", F.col("content_embedding").alias("vector"),
+    return corpus(spark, root, vectors=True).select("doc_id", "date", F.col("content_embedding").alias("vector"),
                                       F.col("title_embedding").alias("title_vector"))
 
 
@@ -275,9 +281,10 @@ def hybrid_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k:
     Without ``query_vector`` the query vector is the normalised mean content
     vector of the ten best lexical hits.
     """
-    c, ix = index(spark, root)
-    lex = so.match(ix, so.query_terms(spark, [("q", query)])).select("doc_id", F.col("score").alias("lexical"))
-    docs = c.select("doc_id", F.col("content_embedding").alias("vector"))
+    qterms = so.query_terms(spark, [("q", query)])
+    _, ix = index(spark, root, qterms)
+    lex = so.match(ix, qterms).select("doc_id", F.col("score").alias("lexical"))
+    docs = corpus(spark, root, vectors=True).select("doc_id", F.col("content_embedding").alias("vector"))
     if query_vector is None:
         seeds = lex.orderBy(F.desc("lexical"), F.asc("doc_id")).limit(10).join(docs, "doc_id")
         mean = vo.mean_vectors(seeds.withColumn("_all", F.lit(1)), "_all", "vector").first()
@@ -306,5 +313,5 @@ def article_embedding(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_vector_pca(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Principal-component coordinates of the corpus content vectors."""
-    docs = corpus(spark, root).select("doc_id", F.col("content_embedding").alias("vector"))
+    docs = corpus(spark, root, vectors=True).select("doc_id", F.col("content_embedding").alias("vector"))
     return vo.pca_coordinates(docs.where(F.col("vector").isNotNull()), "vector", k)
