@@ -562,3 +562,32 @@ def responsiveness_rank(spark: SparkSession, root: str) -> DataFrame:
     n = per_user.count()
     pct = F.lit(0.0) if n <= 1 else (F.col("r") - 1) / F.lit(float(n - 1))
     return ranked.select("user_id", "answers", "mean_hours", pct.cast("double").alias("pct_rank"))
+
+
+# Tags whose question links the tag-link count reports unless another pattern is given.
+DEFAULT_TAG_PATTERN = r"java|c\+\+"
+
+TAG_LINK_COUNT_SQL = r"""
+SELECT count(*) AS links
+FROM (SELECT DISTINCT Id, unnest(list_distinct(regexp_extract_all(lower(coalesce(Tags, '')), '<([^<>]+)>', 1))) AS tag
+      FROM (SELECT DISTINCT Id, Tags FROM posts WHERE PostTypeId = 1))
+WHERE regexp_full_match(tag, 'java|c\+\+')
+"""
+
+
+def tag_link_count(spark: SparkSession, root: str, pattern: str = DEFAULT_TAG_PATTERN) -> DataFrame:
+    """Number of question-tag links whose whole tag matches a pattern (default java or c++)."""
+    qt = fo.question_tags(load(spark, root, POSTS))
+    return qt.where(F.col("tag").rlike(f"^(?:{pattern})$")).agg(F.count(F.lit(1)).alias("links"))
+
+
+USERS_PER_TAG_ROWS_SQL = """
+SELECT DISTINCT tag, OwnerUserId AS user_id
+FROM (SELECT OwnerUserId, unnest(regexp_extract_all(lower(coalesce(Tags, '')), '<([^<>]+)>', 1)) AS tag
+      FROM (SELECT DISTINCT Id, OwnerUserId, Tags FROM posts WHERE PostTypeId = 1 AND OwnerUserId IS NOT NULL))
+"""
+
+
+def users_per_tag_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (tag, asker) rows: the per-tag asker lists without one unbounded array per tag."""
+    return fo.users_per_tag_rows(load(spark, root, POSTS))

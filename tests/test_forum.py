@@ -42,6 +42,8 @@ CASES = [
     (plan.user_name_lookup, plan.USER_NAME_LOOKUP_SQL),
     (plan.working_day_posts, plan.WORKING_DAY_POSTS_SQL),
     (plan.responsiveness_rank, plan.RESPONSIVENESS_RANK_SQL),
+    (plan.tag_link_count, plan.TAG_LINK_COUNT_SQL),
+    (plan.users_per_tag_rows, plan.USERS_PER_TAG_ROWS_SQL),
 ]
 
 
