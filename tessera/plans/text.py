@@ -242,9 +242,24 @@ def search_highlight(spark: SparkSession, root: str, query: str = DEFAULT_QUERY)
 
 def news_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, page: int = 1, size: int = 10,
                 sort: str = "date") -> DataFrame:
-    """One page of the full search: dates, sort, highlight, fuzzy re-rank and suggestions."""
-    c, ix = index(spark, root)
-    return so.news_search(c, ix, spark, query, DEFAULT_DATE_RANGE[0], DEFAULT_DATE_RANGE[1], page, size, sort)
+    """One page of the full search: dates, sort, highlight, fuzzy re-rank and suggestions.
+
+    The corpus, its vocabulary (document frequencies, no positions) and the
+    postings of the query terms and their fuzzy neighbours are written once
+    to the work area, since the search reads them several times.
+    """
+    c = staged(corpus(spark, root).select("doc_id", "url", "title", "content", "date"), "news_corpus")
+    vocab = staged(so.vocabulary(c), "news_vocabulary")
+    qterms = so.query_terms(spark, [("q", query)])
+    near = so.near_terms(vocab.select("term").distinct(), qterms, so.auto_fuzziness(F.length("query_term")))
+    # Query terms and their near vocabulary terms: bounded by the query.
+    terms = sorted({r["term"] for r in qterms.select("term").collect()} |
+                   {r["candidate"] for r in near.select("candidate").distinct().collect()})
+    ix = so.build_index(c, terms=terms)
+    ix = so.Index(postings=staged(ix.postings, "news_postings"), lengths=staged(ix.lengths, "news_lengths"),
+                  stats=ix.stats)
+    return so.news_search(c, ix, spark, query, DEFAULT_DATE_RANGE[0], DEFAULT_DATE_RANGE[1], page, size, sort,
+                          vocab=vocab)
 
 
 def _vector_docs(spark: SparkSession, root: str) -> DataFrame:
