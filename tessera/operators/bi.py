@@ -250,3 +250,20 @@ def snowflake_trip_facts(trips: DataFrame) -> DataFrame:
         "trip_id", "date_key", "day_type", "iso_week", "line", "version", "line_name", "itinerary", "vehicle_id",
         "vehicle_capacity", "vehicle_trips", F.col("planned_departure").cast("timestamp"), "operated",
         "departure_delay_min", "arrival_delay_min", "capacity", "min_passengers", "max_passengers", "avg_passengers")
+
+
+def append_new_rows(df: DataFrame, path: str, key: tuple[str, ...]) -> DataFrame:
+    """Append to the table at ``path`` the rows of ``df`` whose key it lacks; returns the full table.
+
+    Running the same change set again adds nothing, so a history table can
+    be appended to on every run.
+    """
+    spark = df.sparkSession
+    from tessera.sources.files import _hadoop_fs
+
+    fs, p = _hadoop_fs(spark, path)
+    if fs.exists(p):
+        existing = spark.read.parquet(path).select(*key)
+        df = df.join(existing, list(key), "left_anti")
+    df.write.mode("append").parquet(path)
+    return spark.read.parquet(path)

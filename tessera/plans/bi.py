@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import bi
 from tessera.plans.common import load, output_dir
-from tessera.sources import materialize, write_parquet
+from tessera.sources import write_parquet
 
 TRIPS = "trips"
 STOCK = "stock_snapshots"
@@ -140,7 +140,7 @@ def component_scd4(spark: SparkSession, root: str) -> DataFrame:
     """Type-4 component dimension: returns the current table; appends ABC-class history separately."""
     snaps = load(spark, root, STOCK)
     out = output_dir(spark, "component_scd4")
-    history = materialize(bi.component_history(snaps), out + "/history")
+    history = bi.append_new_rows(bi.component_history(snaps), out + "/history", ("component", "changed_on"))
     current = bi.component_current(snaps, history)
     write_parquet(current, out + "/current")
     return spark.read.parquet(out + "/current")

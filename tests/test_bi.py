@@ -58,3 +58,14 @@ def test_dashboard_and_snowflake_cover_every_trip(spark, odd):
     assert dash.agg(F.sum("trips")).first()[0] == n
     assert dash.where(F.size("worst_lines") > 5).count() == 0
     assert plan.snowflake_trip_facts(spark, odd).count() == n
+
+
+def test_history_append_adds_only_new_changes(spark, odd):
+    import tempfile
+
+    snaps = spark.read.parquet(f"{odd}/stock_snapshots.parquet")
+    hist = ops.component_history(snaps)
+    path = tempfile.mkdtemp(prefix="hist-") + "/history"
+    first = ops.append_new_rows(hist, path, ("component", "changed_on")).count()
+    again = ops.append_new_rows(hist, path, ("component", "changed_on")).count()
+    assert first == again == hist.count()
