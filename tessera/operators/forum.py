@@ -422,7 +422,7 @@ def answers_per_user_histogram(posts: DataFrame, users: DataFrame) -> DataFrame:
     """How many users gave exactly n answers, n = 0 included."""
     a = answers(posts.where(F.col("OwnerUserId").isNotNull()), "Id", "OwnerUserId")
     per_user = a.groupBy("OwnerUserId").agg(F.count(F.lit(1)).alias("n"))
-    u = users.select("Id").distinct()
+    u = users.select("Id")  # user ids are unique
     j = u.join(per_user, u["Id"] == per_user["OwnerUserId"], "left")
     return j.groupBy(F.coalesce("n", F.lit(0)).cast("bigint").alias("answers")).agg(
         F.count(F.lit(1)).alias("users"))
