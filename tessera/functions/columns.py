@@ -60,11 +60,12 @@ def combine_day_hour(day: Column | str, hour: Column | str) -> Column:
     ``24``, ``Varias``, blanks and malformed values give null.
     """
     h = F.trim(_col(hour))
-    m = F.regexp_extract(h, r"^([0-9]{1,2})(:([0-9]{2}))?$", 0)
-    hh = F.regexp_extract(h, r"^([0-9]{1,2})(:([0-9]{2}))?$", 1).try_cast("int")
-    mm = F.coalesce(F.nullif(F.regexp_extract(h, r"^([0-9]{1,2})(:([0-9]{2}))?$", 3), F.lit("")).try_cast("int"), F.lit(0))
+    shaped = h.rlike(r"^[0-9]{1,2}(:[0-9]{2})?$")
+    parts = F.split(h, ":")
+    hh = F.element_at(parts, 1).try_cast("int")
+    mm = F.coalesce(F.try_element_at(parts, F.lit(2)).try_cast("int"), F.lit(0))
     d = _col(day)
-    ok = (m != "") & hh.between(0, 23) & mm.between(0, 59) & d.isNotNull()
+    ok = shaped & hh.between(0, 23) & mm.between(0, 59) & d.isNotNull()
     ts = F.try_make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), hh, mm, F.lit(0))
     return F.when(ok, ts)
 
