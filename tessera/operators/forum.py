@@ -319,17 +319,36 @@ def event_facts(posts: DataFrame, comments: DataFrame, votes: DataFrame, users:
 
 def time_to_first_question(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Hours from sign-up to each user's first question, and the means."""
+    return first_question_totals(first_question_lags(posts, users))
+
+
+def first_question_totals(lags: DataFrame) -> DataFrame:
+    """Attach the mean lag in hours and days to per-user lag rows."""
+    return with_totals(lags, mean_lag_hours=F.avg("lag_hours"), mean_lag_days=F.avg("lag_hours") / F.lit(24.0))
+
+
+def first_question_lags(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user with a question: hours from sign-up to the first question (negatives kept)."""
     first = questions(posts.where(F.col("OwnerUserId").isNotNull()), "Id", "OwnerUserId", "CreationDate") \
         .groupBy("OwnerUserId").agg(F.min("CreationDate").alias("first_q"))
     u = users.select(F.col("Id").alias("user_id"), F.col("CreationDate").alias("signed_up"))
-    lags = first.join(u, first["OwnerUserId"] == u["user_id"], "inner").select(
+    return first.join(u, first["OwnerUserId"] == u["user_id"], "inner").select(
         "user_id", hours_between("first_q", "signed_up").alias("lag_hours"))
-    return with_totals(lags, mean_lag_hours=F.avg("lag_hours"),
-                       mean_lag_days=F.avg("lag_hours") / F.lit(24.0))
 
 
 def time_to_answer(posts: DataFrame) -> DataFrame:
-    """Hours from each question to its first and to its accepted answer.
+    """Hours from each question to its first and to its accepted answer, with both means."""
+    return answer_lag_totals(answer_lags(posts))
+
+
+def answer_lag_totals(lags: DataFrame) -> DataFrame:
+    """Attach the means of both lags (each over its non-null rows)."""
+    return with_totals(lags, mean_first_hours=F.avg("first_answer_hours"),
+                       mean_accepted_hours=F.avg("accepted_answer_hours"))
+
+
+def answer_lags(posts: DataFrame) -> DataFrame:
+    """Per question: hours to the first answer and to the accepted answer.
 
     First answers are pre-aggregated per parent (so a hot question is one
     row before the join); the accepted answer joins on its unique id.
@@ -341,11 +360,9 @@ def time_to_answer(posts: DataFrame) -> DataFrame:
                    F.col("CreationDate").alias("accepted_at"))
     j = (q.join(first, q["Id"] == first["fid"], "left")
          .join(acc, (q["AcceptedAnswerId"] == acc["aid"]) & (q["Id"] == acc["apid"]), "left"))
-    per_q = j.select(F.col("Id").alias("question_id"),
-                     hours_between("first_at", "CreationDate").alias("first_answer_hours"),
-                     hours_between("accepted_at", "CreationDate").alias("accepted_answer_hours"))
-    return with_totals(per_q, mean_first_hours=F.avg("first_answer_hours"),
-                       mean_accepted_hours=F.avg("accepted_answer_hours"))
+    return j.select(F.col("Id").alias("question_id"),
+                    hours_between("first_at", "CreationDate").alias("first_answer_hours"),
+                    hours_between("accepted_at", "CreationDate").alias("accepted_answer_hours"))
 
 
 def answer_ratio(users: DataFrame, posts: DataFrame, fill_zero: bool = True) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import forum as fo
 from tessera.operators.ranking import value_ranks
-from tessera.plans.common import COMMENTS, POSTS, USERS, VOTES, load, output_dir
+from tessera.plans.common import COMMENTS, POSTS, USERS, VOTES, load, output_dir, staged
 from tessera.sources import materialize, write_csv
 
 # Tags studied by the per-tag ranking job unless others are given.
@@ -346,8 +346,12 @@ FROM l
 
 
 def time_to_first_question(spark: SparkSession, root: str) -> DataFrame:
-    """Per user, hours from sign-up to first question, and the means over users."""
-    return fo.time_to_first_question(load(spark, root, POSTS), load(spark, root, USERS))
+    """Per user, hours from sign-up to first question, and the means over users.
+
+    The per-user rows are written once, then read for the means and the result.
+    """
+    lags = staged(fo.first_question_lags(load(spark, root, POSTS), load(spark, root, USERS)), "first_question_lags")
+    return fo.first_question_totals(lags)
 
 
 TIME_TO_ANSWER_SQL = """
@@ -366,8 +370,11 @@ FROM r
 
 
 def time_to_answer(spark: SparkSession, root: str) -> DataFrame:
-    """Per question, hours to the first and to the accepted answer, and their means."""
-    return fo.time_to_answer(load(spark, root, POSTS))
+    """Per question, hours to the first and to the accepted answer, and their means.
+
+    The per-question rows are written once, then read for the means and the result.
+    """
+    return fo.answer_lag_totals(staged(fo.answer_lags(load(spark, root, POSTS)), "answer_lags"))
 
 
 USER_ANSWER_RATIO_SQL = """
@@ -557,7 +564,7 @@ FROM r
 
 def responsiveness_rank(spark: SparkSession, root: str) -> DataFrame:
     """Per answerer, mean response time and its percent rank among answerers."""
-    per_user = fo.responsiveness(load(spark, root, POSTS))
+    per_user = staged(fo.responsiveness(load(spark, root, POSTS)), "responsiveness")
     ranked = value_ranks(per_user, "mean_hours", out="r")
     n = per_user.count()
     pct = F.lit(0.0) if n <= 1 else (F.col("r") - 1) / F.lit(float(n - 1))
