@@ -263,8 +263,10 @@ def news_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, page
 
 
 def _vector_docs(spark: SparkSession, root: str) -> DataFrame:
-    return corpus(spark, root, vectors=True).select("doc_id", "date", F.col("content_embedding").alias("vector"),
-                                      F.col("title_embedding").alias("title_vector"))
+    """Corpus vectors, written once: searches count them and cluster them in several passes."""
+    docs = corpus(spark, root, vectors=True).select("doc_id", "date", F.col("content_embedding").alias("vector"),
+                                                    F.col("title_embedding").alias("title_vector"))
+    return staged(docs, "corpus_vectors")
 
 
 def knn_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -328,5 +330,6 @@ def article_embedding(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_vector_pca(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Principal-component coordinates of the corpus content vectors."""
-    docs = corpus(spark, root, vectors=True).select("doc_id", F.col("content_embedding").alias("vector"))
-    return vo.pca_coordinates(docs.where(F.col("vector").isNotNull()), "vector", k)
+    docs = staged(corpus(spark, root, vectors=True).select("doc_id", F.col("content_embedding").alias("vector"))
+                  .where(F.col("vector").isNotNull()), "pca_vectors")
+    return vo.pca_coordinates(docs, "vector", k)
