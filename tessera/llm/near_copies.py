@@ -183,8 +183,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     described = staged(rows_in.select("key", "text").mapInArrow(_describe(words, bands, rows), "key long, node long, n long, bands array<long>")
                        .dropDuplicates(["key"]), "sketches")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("key").alias("key"))
-    banded = (described.join(nodes, ["node", "key"]).select("node", "n", F.explode("bands").alias("band")))
-    buckets = banded.groupBy("band").agg(F.count("*").alias("count"), F.min(F.struct("node", "n")).alias("centre")).where("count > 1")
+    banded = described.join(nodes, ["node", "key"]).select("node", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.count("*").alias("count"), F.min("node").alias("centre")).where("count > 1")
     crowded = staged(banded.join(buckets.drop("count"), "band"), "buckets")
 
     members = crowded.select("node").distinct().join(nodes, "node")
@@ -195,14 +195,15 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
                       .join(texts.select(F.col("node").alias("b"), F.col("packed").alias("text_b")), "b")
                       .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a long, b long"), "links")
 
-    sized = lambda one, two: F.least(one, two) * 100 >= F.greatest(one, two) * percent
-    tried = staged(crowded.where(F.col("node") != F.col("centre.node")).where(sized(F.col("n"), F.col("centre.n")))
-                   .select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct(), "pairs")
+    tried = staged(crowded.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), "pairs")
     links = confirmed(tried)
     groups = components(links)
     labelled = staged(crowded.join(groups.withColumnRenamed("id", "node"), "node", "left")
-                      .select("band", "node", "n", F.coalesce("component", "node").alias("label")), "labelled")
-    mixed = labelled.groupBy("band").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed").select("band")
+                      .select("band", "node", F.coalesce("component", "node").alias("label")), "labelled")
+    # Bands often hold the same nodes; one of such buckets is enough.
+    mixed = (labelled.groupBy("band").agg((F.min("label") != F.max("label")).alias("mixed"), F.count("*").alias("count"), F.min("node").alias("least"),
+                                          F.max("node").alias("most"), F.bit_xor(F.xxhash64("node")).alias("members"))
+             .where("mixed").groupBy("count", "least", "most", "members").agg(F.min("band").alias("band")).select("band"))
     left = labelled.join(mixed, "band")
     # Number the nodes of a bucket by hash into blocks; every two blocks meet in one group.
     size = left.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
