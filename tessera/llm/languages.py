@@ -34,7 +34,7 @@ _letters = re.compile(r"[^\W\d_]+").findall
 UNKNOWN = "und"
 
 #: A task forgets the words it has scored beyond this many, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def sequences(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
