@@ -29,7 +29,7 @@ from tessera.sources import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A task forgets its encoded pieces beyond this many, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -144,7 +144,7 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: t for t, rank in shared.value.items()}.__getitem__
         for packed in batches:
-            yield pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in packed.to_pylist()], pa.binary())
+            yield pa.array([b"".join(map(token, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in packed], pa.binary())
 
     return decode
 
