@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import year_month
-from tessera.operators.joins import broadcast_if_small
 
 TRIP_COLUMNS = ("trip_id", "line", "line_name", "itinerary", "vehicle_id", "planned_departure", "operated",
                 "departure_delay_min", "arrival_delay_min", "capacity", "min_passengers", "max_passengers",
@@ -184,7 +183,7 @@ def line_versions(trips: DataFrame) -> DataFrame:
 
 def join_valid(facts: DataFrame, versions: DataFrame, key: str = "line", ts: str = "planned_departure") -> DataFrame:
     """Facts joined to the dimension version valid at ``ts`` (from <= ts < to)."""
-    v = broadcast_if_small(versions.withColumnRenamed(key, "_k"))
+    v = versions.withColumnRenamed(key, "_k")
     t = F.col(ts).cast("timestamp")
     cond = (facts[key] == v["_k"]) & (v["valid_from"] <= t) & (v["valid_to"].isNull() | (t < v["valid_to"]))
     return facts.join(v, cond, "inner").drop("_k")
@@ -245,7 +244,7 @@ def snowflake_trip_facts(trips: DataFrame) -> DataFrame:
     dates = trip_dates(trips).select("date_key", "date", "day_type", "iso_week")
     vehicles = t.groupBy("vehicle_id").agg(F.max("capacity").alias("vehicle_capacity"),
                                            F.count(F.lit(1)).alias("vehicle_trips"))
-    with_day = dated.join(broadcast_if_small(dates), F.to_date("planned_departure") == F.col("date"), "inner")
+    with_day = dated.join(dates, F.to_date("planned_departure") == F.col("date"), "inner")
     return with_day.join(vehicles, "vehicle_id", "left").select(
         "trip_id", "date_key", "day_type", "iso_week", "line", "version", "line_name", "itinerary", "vehicle_id",
         "vehicle_capacity", "vehicle_trips", F.col("planned_departure").cast("timestamp"), "operated",

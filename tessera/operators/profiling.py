@@ -138,13 +138,16 @@ def target_rate_by_level(df: DataFrame, feature: str, label: str, levels: Sequen
                       F.when(F.col("rows") > 0, F.col("positives") / F.col("rows")).otherwise(0.0).alias("rate"))
 
 
-def seeded_hash(key: str, seed: int) -> F.Column:
-    """MD5 hex of ``"<seed>-<key>"``: a reproducible random order shared by any engine."""
+def seeded_hash(key: str, seed: int | None) -> F.Column:
+    """MD5 hex of ``"<seed>-<key>"``, or of the key alone without a seed: a
+    reproducible random order shared by any engine."""
+    if seed is None:
+        return F.md5(F.col(key).cast("string"))
     return F.md5(F.concat(F.lit(f"{seed}-"), F.col(key).cast("string")))
 
 
 def stratified_split(df: DataFrame, key: str, label: str | None, fractions: Sequence[float] = (0.6, 0.2, 0.2),
-                     names: Sequence[str] = ("train", "validation", "test"), seed: int = 42) -> DataFrame:
+                     names: Sequence[str] = ("train", "validation", "test"), seed: int | None = 42) -> DataFrame:
     """``(key, split)``: per class, rows in seeded-hash order cut into shares.
 
     Every share but the first has ``floor(f x class size)`` rows; the first

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions import combine_day_hour, hours_between, parse_decimal_comma, parse_tags
 from tessera.operators.forum import ANSWER, QUESTION, distinct_rows
-from tessera.operators.joins import broadcast_if_small
 
 # Numeric fields of a station-day record, in record order.
 NUMERIC_FIELDS = ("altitud", "tmed", "prec", "tmin", "tmax", "dir", "velmedia", "racha", "sol",
@@ -55,7 +54,7 @@ def station_days(weather: DataFrame, station: str) -> DataFrame:
 
 def join_on_day(posts: DataFrame, days: DataFrame, ts: str = "CreationDate") -> DataFrame:
     """Inner join rows with the station-day row of their UTC calendar day."""
-    small = broadcast_if_small(days)
+    small = days
     return posts.join(small, F.to_date(F.col(ts)) == small["day"], "inner")
 
 

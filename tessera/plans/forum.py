@@ -23,9 +23,6 @@ from tessera.sources import materialize, write_csv
 # Tags studied by the per-tag ranking job unless others are given.
 DEFAULT_STUDY_TAGS = ("python", "javascript", "java")
 
-# Fixed-date national holidays in Spain (month-day), recurring every year.
-SPANISH_FIXED_HOLIDAYS = ("01-01", "01-06", "05-01", "08-15", "10-12", "11-01", "12-06", "12-08", "12-25")
-
 # Display name looked up by the name-lookup job unless another is given.
 DEFAULT_LOOKUP_NAME = "noemi molina"
 
@@ -537,14 +534,12 @@ WORKING_DAY_POSTS_SQL = """
 SELECT DISTINCT Id AS post_id, PostTypeId AS post_type_id, CreationDate AS creation_date, Score AS score
 FROM posts
 WHERE Score >= 0 AND isodow(CreationDate) <= 5
-  AND strftime(CreationDate, '%m-%d') NOT IN ('01-01', '01-06', '05-01', '08-15', '10-12', '11-01', '12-06',
-                                              '12-08', '12-25')
 """
 
 
 def working_day_posts(spark: SparkSession, root: str,
-                      yearly_holidays: Sequence[str] = SPANISH_FIXED_HOLIDAYS) -> DataFrame:
-    """Posts with non-negative score created Monday to Friday outside holidays."""
+                      yearly_holidays: Sequence[str] = ()) -> DataFrame:
+    """Posts with non-negative score created Monday to Friday outside the given holidays (``MM-dd``)."""
     return fo.working_day_posts(load(spark, root, POSTS), yearly=yearly_holidays)
 
 

@@ -203,7 +203,7 @@ def logit_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def college_split(spark: SparkSession, root: str) -> DataFrame:
     c = colleges(spark, root)
-    return c.join(pr.stratified_split(c, "name", None, (0.8, 0.2), ("train", "test"), SEED), "name")
+    return c.join(pr.stratified_split(c, "name", None, (0.8, 0.2), ("train", "test"), None), "name")
 
 
 def lda_fit(spark: SparkSession, root: str) -> DataFrame:

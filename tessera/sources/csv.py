@@ -47,7 +47,8 @@ def csv_options(header: bool = True) -> dict[str, str]:
     Nulls are written as empty fields and empty strings as ``""``.
     """
     return {"header": str(header).lower(), "quote": '"', "escape": '"', "multiLine": "true",
-            "timestampFormat": CSV_TIMESTAMP, "timestampNTZFormat": CSV_TIMESTAMP, "nullValue": ""}
+            "timestampFormat": CSV_TIMESTAMP, "timestampNTZFormat": CSV_TIMESTAMP, "nullValue": "",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_posts_csv(posts: DataFrame, path: str) -> str:

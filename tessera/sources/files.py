@@ -43,11 +43,12 @@ def materialize(df: DataFrame, path: str, view: str | None = None) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True,
               single_file: bool = False) -> str:
-    """Write delimited text; ``single_file`` yields exactly one file at ``path``."""
+    """Write delimited text as it is; ``single_file`` yields exactly one file at ``path``."""
+    options = {"header": str(header).lower(), "sep": sep,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     if single_file:
-        return write_single_file(df, path, "csv", {"header": str(header).lower(), "sep": sep})
-    df.write.mode("errorifexists").option("header", str(header).lower()).option(
-        "sep", sep).csv(path)
+        return write_single_file(df, path, "csv", options)
+    df.write.mode("errorifexists").options(**options).csv(path)
     return path
 
 
