@@ -1,10 +1,16 @@
 """Keyed surrogates for personal data in texts, with Spark expressions only.
 
-E-mail addresses, IPv4 addresses and long numbers (phones, cards, accounts) are
-replaced in place.  Every letter or digit moves within its own kind by an amount
-drawn from the key and the characters before it.  That is a bijection on
-entities of one shape: equal entities get equal surrogates everywhere, different
-ones stay different, and case, length and punctuation remain.
+Found are e-mail addresses, IPv4 addresses, card, account and phone numbers, and
+the names of people who are introduced by a title such as Mrs or Herr.  Once
+introduced, a name is also replaced where it stands without its title in the
+same text.
+
+Every letter or digit moves within its own kind (vowels, consonants, digits; each
+script and case by itself) by an amount drawn from the key and the characters
+before it.  That is a bijection on entities of one shape, so two entities can
+never collide: equal ones get equal surrogates everywhere and different ones
+stay different.  Case, length, script and punctuation remain, as do titles and
+final vowels of names, which carry the gender, and the check sum of card numbers.
 """
 
 from __future__ import annotations
@@ -12,33 +18,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.shared import fresh
 from tessera.sources import read_table
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9.])"
-NUMBER = r"(?<![0-9A-Za-z])(?:[A-Z]{2}[0-9]{2} ?)?\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){6,29}(?![0-9A-Za-z])"
+#: Titles that introduce a name.
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Señor", "Señora", "Sr", "Sra", "Monsieur", "Madame", "Mme", "Mlle", "Господин", "Госпожа"]
+
+#: Characters that may stand for one another, besides the same kinds in upper case.
+KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "äöü", "âêîôû", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
+
+OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+ADDRESS = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[0-9])"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+DATE = r"(?:[0-9]{4}(?<ymd>[-./ ])[0-9]{1,2}\k<ymd>[0-9]{1,2}|[0-9]{1,2}(?<dmy>[-./ ])[0-9]{1,2}\k<dmy>[0-9]{4})(?![0-9])"
+ACCOUNT = r"(?:[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{12,30})"
+PHONE = r"(?:\+[0-9](?:[ ().-]{0,2}[0-9]){6,14}|\(?[0-9](?:[ ().-]{0,2}[0-9]){8,14})"
+NUMBER = f"(?<![0-9A-Za-z])(?!{DATE})(?:{ACCOUNT}|{PHONE})(?![0-9A-Za-z])"
 ENTITY = f"{EMAIL}|{ADDRESS}|{NUMBER}"
+NAME = r"\p{Lu}\p{L}+"
+INTRODUCED = rf"(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? ({NAME}(?:[ -]{NAME}){{0,2}})"
 
 
-def _moved(key: str, before: Column) -> Column:
+def _amount(key: str, before: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.concat(F.lit(key + "\0"), F.lower(before)), 256), 1, 12), 16, 10).cast("long")
 
 
-def surrogate(entity: Column, key: str) -> Column:
-    """The replacement of one entity; an e-mail address keeps its last label."""
-    end = F.when(F.contains(entity, F.lit("@")), F.length(entity) - F.length(F.substring_index(entity, ".", -1))).otherwise(F.length(entity))
+def _moved(entity: Column, key: str) -> Column:
+    """``entity`` with its letters and digits moved, but for an e-mail address's
+    last label, a first digit after + and the final vowel of a name."""
+    kinds = F.array(*[F.lit(k) for kind in KINDS for k in (kind, kind.upper())])
+    end = F.when(F.contains(entity, F.lit("@")), F.length(entity) - F.length(F.substring_index(entity, ".", -1))).when(
+        F.regexp_like(entity, F.lit(r"^\p{L}+[aeiouаеиоуыэюя]$")), F.length(entity) - 1).otherwise(F.length(entity))
+    start = F.when(F.startswith(entity, F.lit("+")), 2).otherwise(0)
+
+    def letter(old: Column, i: Column) -> Column:
+        kind = F.get(F.filter(kinds, lambda k: F.contains(k, old)), F.lit(0))
+        place = (F.instr(kind, old) - 1 + _amount(key, F.substring(entity, F.lit(1), i))) % F.length(kind) + 1
+        return F.when((i < start) | (i >= end), old).otherwise(F.coalesce(F.substring(kind, place.cast("int"), F.lit(1)), old))
+
+    return F.array_join(F.transform(F.split(entity, ""), letter), "")
+
+
+def _check_sum(number: Column) -> Column:
+    """Sum of digits in which every second one from the right counts double, as on payment cards."""
+    digits = F.transform(F.split(F.reverse(F.regexp_replace(number, "[^0-9]", "")), ""), lambda d, i: d.cast("int") * (i % 2 + 1))
+    return F.aggregate(digits, F.lit(0), lambda total, d: total + F.when(d > 9, d - 9).otherwise(d))
+
+
+def _same_check_sum(entity: Column, moved: Column) -> Column:
+    """``moved`` with the last digit set so that a card number stays valid, or stays invalid."""
+    last = F.pmod(F.right(moved, F.lit(1)).cast("int") + _check_sum(entity) - _check_sum(moved), F.lit(10))
+    return F.when(F.regexp_like(entity, F.lit("^(?:[ -]?[0-9]){13,19}$")), F.concat(F.left(moved, F.length(moved) - 1), last.cast("string"))).otherwise(moved)
 
-    def letter(i: Column) -> Column:
-        old = F.substring(entity, i, F.lit(1))
-        code, move = F.ascii(old), _moved(key, F.substring(entity, F.lit(1), i - 1))
-        turn = lambda first, size: F.char((code - first + move) % size + first)
-        return (F.when(i > end, old).when(code.between(48, 57), turn(48, 10)).when(code.between(65, 90), turn(65, 26))
-                .when(code.between(97, 122), turn(97, 26)).otherwise(old))
 
+def _moved_address(entity: Column, key: str) -> Column:
     parts = F.split(entity, r"\.")
-    octets = F.transform(parts, lambda part, i: ((part.cast("int") + _moved(key, F.array_join(F.slice(parts, F.lit(1), i), "."))) % 256).cast("string"))
-    return F.when(F.regexp_like(entity, F.lit(f"^{ADDRESS}$")), F.array_join(octets, ".")).otherwise(
-        F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), letter), ""))
+    return F.array_join(F.transform(parts, lambda part, i: (
+        (part.cast("int") + _amount(key, F.array_join(F.slice(parts, F.lit(1), i), "."))) % 256).cast("string")), ".")
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -47,9 +83,17 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     Rows are worked on alone, so repeated rows stay equal and an empty table
     stays empty.  ``key`` is secret: who knows it can undo the replacement.
     """
-    found = F.transform(F.regexp_extract_all(docs[text], F.lit(f"({ENTITY})"), F.lit(1)), lambda e: surrogate(e, key))
-    pieces = F.zip_with(F.split(docs[text], ENTITY, -1), found, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return docs.withColumn(text, F.array_join(pieces, ""))
+    names, found = fresh(docs.columns, "names", "found")
+    introduced = F.transform(F.regexp_extract_all(docs[text], F.lit(INTRODUCED), F.lit(1)), lambda n: F.split(n, "[ -]"))
+    named = F.size(names) > 0
+    wanted = F.when(named, F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))).otherwise(F.lit(ENTITY))
+    # Most texts have no digit, @ or title and need no closer look.
+    rows = docs.withColumn(names, F.array_distinct(F.flatten(introduced)))
+    rows = rows.withColumn(found, F.when(named | F.regexp_like(rows[text], F.lit("[0-9@]")),
+                                         F.regexp_extract_all(rows[text], F.concat(F.lit("("), wanted, F.lit(")")), F.lit(1))))
+    moved = F.transform(found, lambda e: F.when(F.regexp_like(e, F.lit(f"^{ADDRESS}$")), _moved_address(e, key)).otherwise(_moved(e, key)))
+    pieces = F.zip_with(F.split(rows[text], wanted, -1), F.zip_with(found, moved, _same_check_sum), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return rows.withColumn(text, F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(rows[text])).drop(names, found)
 
 
 def documents_without_personal_data(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:

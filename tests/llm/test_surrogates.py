@@ -9,7 +9,30 @@ def test_surrogates_are_consistent_and_distinct(spark):
     # All addresses and numbers are made up for the test.
     texts = ["Ask Ann.Lee@mail.example or +34 600 123 456.", "+34 600 123 456", "+34 600 123 457", "host 10.0.0.255 up", "12 cats", "", None]
     out = [r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").orderBy("id").collect()]
-    assert re.fullmatch(r"Ask [A-Z][a-z]{2}\.[A-Z][a-z]{2}@[a-z]{4}\.example or \+\d\d \d{3} \d{3} \d{3}\.", out[0])
+    assert re.fullmatch(r"Ask [A-Z][a-z]{2}\.[A-Z][a-z]{2}@[a-z]{4}\.example or \+3\d \d{3} \d{3} \d{3}\.", out[0])
     assert "Ann" not in out[0] and out[1] in out[0] and out[1] != out[2]
     assert re.fullmatch(r"host (\d+\.){3}\d+ up", out[3]) and max(map(int, re.findall(r"\d+", out[3]))) < 256
     assert out[4:] == texts[4:]
+
+
+def check_sum(number):
+    digits = [int(d) for d in reversed(number) if d.isdigit()]
+    return sum(digits[::2] + [d * 2 - 9 * (d > 4) for d in digits[1::2]]) % 10
+
+
+def test_names_and_cards_keep_their_type(spark):
+    # All people and numbers are made up for the test.
+    texts = ["Mrs. Anna Schmidt met Herr Otto Weiß. Later Anna and Schmidt left; Annabel stayed.", "4111 1111 1111 1111 4111 1111 1111 1112",
+             "On 2024-01-15 12:30 and 15.01.2024, 1,234,567 words", "Госпожа Иванова", "token 24be64439e3e49cf46b2d7c90f3602a3d0b907ff"]
+    out = [r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").orderBy("id").collect()]
+    first, last, again, family = re.fullmatch(r"Mrs\. (\w+) (\w+) met Herr \w+ \w+ß\. Later (\w+) and (\w+) left; Annabel stayed\.", out[0]).groups()
+    assert (first, last) == (again, family) and first != "Anna" and first.endswith("a") and last != "Schmidt"
+    cards = re.fullmatch(r"((?:\d{4} ?){4}) ((?:\d{4} ?){4})", out[1]).groups()
+    assert [check_sum(c) for c in cards] == [0, 1] and cards[0][:-1] == cards[1][:-1] and "4111 1111" not in out[1]
+    assert out[2] == texts[2] and out[4] == texts[4]
+    assert re.fullmatch(r"Госпожа [А-Я][а-я]{5}а", out[3]) and out[3] != texts[3]
+
+
+def test_many_numbers_of_one_shape_stay_distinct(spark):
+    numbers = spark.range(3000).selectExpr("concat('4000 0000 0000 ', lpad(id, 4, '0')) text")
+    assert replace_personal_data(numbers, "k").distinct().count() == 3000
