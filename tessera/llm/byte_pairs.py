@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding by replaying merges over many words.
 
 Texts are cut by a split pattern, and each distinct piece is encoded once per
-task.  New pieces of a batch are encoded together: an index leads from the rank
-of a mergeable token pair to all positions where it stands, and merges are
-replayed in rank order over the whole batch, touching only the neighbours of
-merged tokens.
+task.  New pieces are encoded together, and only the neighbours of merged tokens
+are looked at again.  For long pieces an index leads from the rank of a mergeable
+token pair to all positions where it stands, and merges are replayed in rank
+order; short ones take the next merge of every piece in one vectorised round.
 """
 
 from __future__ import annotations
@@ -94,44 +94,120 @@ def replay(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
     return out
 
 
+def mergeable(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens that join to a token, sorted (left << 32 | right), and that token's rank."""
+    pairs = {}
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                pairs[left << 32 | right] = rank
+    names = np.fromiter(pairs, np.int64, len(pairs))
+    order = np.argsort(names)
+    return names[order], np.fromiter(pairs.values(), np.int64, len(pairs))[order]
+
+
+def replay_short(words: list[bytes], ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]) -> list[list[int]]:
+    """The same ids as ``replay``, for many short words at once.
+
+    Every round applies the lowest-ranked merge of each unfinished word and
+    looks up only the pairs beside merged tokens again.
+    """
+    names, merged = pairs
+    never = np.iinfo(np.int64).max
+
+    def look_up(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
+        return np.where(names[at] == wanted, merged[at], never)
+
+    single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+    token = single[np.frombuffer(b"".join(words), np.uint8)]
+    word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+    rank = np.full(len(token), never)
+    inside = np.flatnonzero(word[1:] == word[:-1])
+    rank[inside] = look_up(token[inside], token[inside + 1])
+    out: list[list[int]] = [[] for _ in words]
+    again = set()
+    while len(token):
+        first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+        sizes = np.diff(np.append(first, len(token)))
+        least = np.minimum.reduceat(rank, first)
+        for k in np.flatnonzero(least == never).tolist():
+            out[word[first[k]]] = token[first[k]:first[k] + sizes[k]].tolist()
+        open_ = np.repeat(least < never, sizes)
+        token, word, rank, lowest = token[open_], word[open_], rank[open_], np.repeat(least, sizes)[open_]
+        if not len(token):
+            break
+        at = np.flatnonzero(rank == lowest)
+        # Of merges that overlap, as in a run of one letter, the first, third ... take place.
+        run = np.concatenate(([True], np.diff(at) > 1))
+        at = at[(np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]) % 2 == 0]
+        token[at] = rank[at]
+        stays = np.ones(len(token), bool)
+        stays[at + 1] = False
+        place = np.cumsum(stays) - 1
+        token, word, rank, lowest = token[stays], word[stays], rank[stays], lowest[stays]
+        beside = np.unique(np.concatenate((place[at], np.maximum(place[at] - 1, 0))))
+        rank[beside] = never
+        beside = beside[beside + 1 < len(token)]
+        beside = beside[word[beside] == word[beside + 1]]
+        rank[beside] = look_up(token[beside], token[beside + 1])
+        # A merge that made a lower-ranked one possible might have had to wait for it.
+        again.update(word[beside[rank[beside] < lowest[beside]]].tolist())
+    for k, ids in zip(again, replay([words[k] for k in again], ranks), strict=True):
+        out[k] = ids
+    return out
+
+
+#: Words of more bytes than this are merged through the index of pairs, shorter ones in rounds.
+SHORT = 64
+
+
 class _Pieces(dict):
     """Encoded pieces: text to little-endian 32-bit ids."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]) -> None:
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.pairs = ranks, pairs
 
     def learn(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self]
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = list(pieces)
-        rest = []
+        short, long = [], []
         for piece in new:
-            whole = self.ranks.get(piece.encode())
+            word = piece.encode()
+            whole = self.ranks.get(word)
             if whole is None:
-                rest.append(piece)
+                (short if len(word) <= SHORT else long).append((piece, word))
             else:
                 self[piece] = pack("<I", whole)
-        for piece, ids in zip(rest, replay([p.encode() for p in rest], self.ranks), strict=True):
+        found = replay_short([w for _, w in short], self.ranks, self.pairs) + replay([w for _, w in long], self.ranks)
+        for (piece, _), ids in zip(short + long, found, strict=True):
             self[piece] = pack(f"<{len(ids)}I", *ids)
 
 
+def _few(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same values in short arrays, so that a task never holds the results of a whole batch."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch[k:k + rows]
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = PATTERN):
     """A column function from text to its token ids, packed as little-endian
     unsigned 32-bit integers; a null text has no ids."""
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast((ranks, mergeable(ranks)))
 
     @F.arrow_udf(BinaryType())
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, known = regex.compile(pattern).findall, _Pieces(shared.value)
-        for texts in batches:
-            out = []
-            for k in range(0, len(texts), 256):
-                cut = [split(t) if t else [] for t in texts[k:k + 256].to_pylist()]
-                known.learn(set().union(*cut))
-                out += [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
-            yield pa.array(out, pa.binary())
+        split, known = regex.compile(pattern).findall, _Pieces(*shared.value)
+        for texts in _few(batches):
+            cut = [split(t) if t else [] for t in texts.to_pylist()]
+            known.learn(set().union(*cut))
+            yield pa.array([b"".join(map(known.__getitem__, pieces)) for pieces in cut], pa.binary())
 
     return encode
 
@@ -143,7 +219,7 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]):
     @F.arrow_udf(BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: t for t, rank in shared.value.items()}.__getitem__
-        for packed in batches:
+        for packed in _few(batches):
             yield pa.array([b"".join(map(token, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in packed], pa.binary())
 
     return decode

@@ -4,7 +4,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
-from tessera.llm.byte_pairs import PATTERN, decoded, encode_texts, ranks_file, read_ranks
+from tessera.llm.byte_pairs import PATTERN, decoded, encode_texts, mergeable, ranks_file, read_ranks, replay, replay_short
 from tessera.llm.chats import format_chats, learned_text, read_chat
 from tessera.llm.languages import fit, known_languages, predictor
 from tessera.llm.main_text import main_text
@@ -21,6 +21,16 @@ def test_ids_equal_the_public_encoder_and_decode_to_the_text(spark):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_merges_in_rounds_equal_the_public_encoder():
+    ranks = read_ranks(ranks_file())
+    public = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    draw = np.random.default_rng(5)
+    words = ["".join(draw.choice(list(letters), draw.integers(1, 30))) for letters in ("a", "ab", "aeinrst", "0123", "é你ñ😀", "=- \n") for _ in range(300)]
+    want = [public.encode_ordinary(w) for w in words]
+    assert replay_short([w.encode() for w in words], ranks, mergeable(ranks)) == want
+    assert replay([w.encode() for w in words], ranks) == want
+
+
 def test_languages_on_held_out_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     learned = F.crc32(F.col("doc_id").cast("string")) % 3 != 1
