@@ -32,7 +32,9 @@ ADDRESS = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[0-9])"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 DATE = r"(?:[0-9]{4}(?<ymd>[-./ ])[0-9]{1,2}\k<ymd>[0-9]{1,2}|[0-9]{1,2}(?<dmy>[-./ ])[0-9]{1,2}\k<dmy>[0-9]{4})(?![0-9])"
 ACCOUNT = r"(?:[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{12,30})"
-PHONE = r"(?:\+[0-9](?:[ ().-]{0,2}[0-9]){6,14}|\(?[0-9](?:[ ().-]{0,2}[0-9]){8,14})"
+# Numbers under +1 have ten more digits; no number runs on into an address.
+DIGIT = rf"[ ().-]{{0,2}}(?!{ADDRESS}|{EMAIL})[0-9]"
+PHONE = rf"(?:\+1(?:{DIGIT}){{10}}(?![0-9])|\+[0-9](?:{DIGIT}){{6,14}}|\(?(?!{ADDRESS})[0-9](?:{DIGIT}){{8,14}})"
 NUMBER = f"(?<![0-9A-Za-z])(?!{DATE})(?:{ACCOUNT}|{PHONE})(?![0-9A-Za-z])"
 ENTITY = f"{EMAIL}|{ADDRESS}|{NUMBER}"
 NAME = r"\p{Lu}\p{L}+"

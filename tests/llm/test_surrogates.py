@@ -36,3 +36,15 @@ def test_names_and_cards_keep_their_type(spark):
 def test_many_numbers_of_one_shape_stay_distinct(spark):
     numbers = spark.range(3000).selectExpr("concat('4000 0000 0000 ', lpad(id, 4, '0')) text")
     assert replace_personal_data(numbers, "k").distinct().count() == 3000
+
+
+def test_entities_side_by_side_are_replaced_one_by_one(spark):
+    # All addresses and numbers are made up for the test.
+    phone, address, mail, card = "+1 (843) 555-7672", "170.106.47.218", "7up@mail.example.com", "4756 5553 2054 4449"
+    texts = [phone, address, mail, card, f"{phone} {address}", f"{address} {phone}", f"{phone} {mail}", f"{card} {address}", f"{phone} {card}", f"{phone} 12 cats",
+             f"12 {address}"]
+    out = [r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").orderBy("id").collect()]
+    new = dict(zip(texts[:4], out, strict=False))
+    assert all(a != b for a, b in new.items())
+    assert out[4:] == [f"{new[phone]} {new[address]}", f"{new[address]} {new[phone]}", f"{new[phone]} {new[mail]}", f"{new[card]} {new[address]}",
+                       f"{new[phone]} {new[card]}", f"{new[phone]} 12 cats", f"12 {new[address]}"]
