@@ -28,7 +28,7 @@ from tessera.sources import read_table
 #: How texts are split before merging: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A task forgets its encoded pieces beyond this many, which bounds its memory.
+#: A task remembers at most this many encoded pieces, besides those of the texts at hand.
 REMEMBERED = 150_000
 
 
@@ -107,8 +107,8 @@ def mergeable(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     return names[order], np.fromiter(pairs.values(), np.int64, len(pairs))[order]
 
 
-def replay_short(words: list[bytes], ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]) -> list[list[int]]:
-    """The same ids as ``replay``, for many short words at once.
+def replay_short(words: list[bytes], ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
+    """The same ids as ``replay``, packed as 32-bit integers, for many short words at once.
 
     Every round applies the lowest-ranked merge of each unfinished word and
     looks up only the pairs beside merged tokens again.
@@ -127,15 +127,14 @@ def replay_short(words: list[bytes], ranks: dict[bytes, int], pairs: tuple[np.nd
     rank = np.full(len(token), never)
     inside = np.flatnonzero(word[1:] == word[:-1])
     rank[inside] = look_up(token[inside], token[inside + 1])
-    out: list[list[int]] = [[] for _ in words]
+    done = [(word[:0], token[:0])]
     again = set()
     while len(token):
         first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
         sizes = np.diff(np.append(first, len(token)))
         least = np.minimum.reduceat(rank, first)
-        for k in np.flatnonzero(least == never).tolist():
-            out[word[first[k]]] = token[first[k]:first[k] + sizes[k]].tolist()
         open_ = np.repeat(least < never, sizes)
+        done.append((word[~open_], token[~open_]))
         token, word, rank, lowest = token[open_], word[open_], rank[open_], np.repeat(least, sizes)[open_]
         if not len(token):
             break
@@ -155,8 +154,12 @@ def replay_short(words: list[bytes], ranks: dict[bytes, int], pairs: tuple[np.nd
         rank[beside] = look_up(token[beside], token[beside + 1])
         # A merge that made a lower-ranked one possible might have had to wait for it.
         again.update(word[beside[rank[beside] < lowest[beside]]].tolist())
-    for k, ids in zip(again, replay([words[k] for k in again], ranks), strict=True):
-        out[k] = ids
+    word, token = map(np.concatenate, zip(*done, strict=True))
+    ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
+    ids = token[np.argsort(word, kind="stable")].astype("<u4").tobytes()
+    out = [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+    for k, found in zip(again, replay([words[k] for k in again], ranks), strict=True):
+        out[k] = pack(f"<{len(found)}I", *found)
     return out
 
 
@@ -165,27 +168,36 @@ SHORT = 64
 
 
 class _Pieces(dict):
-    """Encoded pieces: text to little-endian 32-bit ids."""
+    """Encoded pieces: text to little-endian 32-bit ids.
+
+    When half of the room is taken, all pieces become old ones; those that no
+    text uses until the next time are forgotten, so frequent pieces stay.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]) -> None:
         super().__init__()
         self.ranks, self.pairs = ranks, pairs
+        self.old: dict[str, bytes] = {}
 
     def learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self]
-        if len(self) + len(new) > REMEMBERED:
+        if len(self) > REMEMBERED // 2:
+            self.old = dict(self)
             self.clear()
-            new = list(pieces)
-        short, long = [], []
-        for piece in new:
+        new = pieces - self.keys()
+        kept = new & self.old.keys()
+        self.update(zip(kept, map(self.old.__getitem__, kept), strict=True))
+        short, long = {}, {}
+        for piece in new - kept:
             word = piece.encode()
             whole = self.ranks.get(word)
-            if whole is None:
-                (short if len(word) <= SHORT else long).append((piece, word))
-            else:
+            if whole is not None:
                 self[piece] = pack("<I", whole)
-        found = replay_short([w for _, w in short], self.ranks, self.pairs) + replay([w for _, w in long], self.ranks)
-        for (piece, _), ids in zip(short + long, found, strict=True):
+            elif len(word) <= SHORT:
+                short[piece] = word
+            else:
+                long[piece] = word
+        self.update(zip(short, replay_short(list(short.values()), self.ranks, self.pairs), strict=True))
+        for piece, ids in zip(long, replay(list(long.values()), self.ranks), strict=True):
             self[piece] = pack(f"<{len(ids)}I", *ids)
 
 

@@ -27,7 +27,8 @@ def test_merges_in_rounds_equal_the_public_encoder():
     draw = np.random.default_rng(5)
     words = ["".join(draw.choice(list(letters), draw.integers(1, 30))) for letters in ("a", "ab", "aeinrst", "0123", "é你ñ😀", "=- \n") for _ in range(300)]
     want = [public.encode_ordinary(w) for w in words]
-    assert replay_short([w.encode() for w in words], ranks, mergeable(ranks)) == want
+    packed = replay_short([w.encode() for w in words], ranks, mergeable(ranks))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == want
     assert replay([w.encode() for w in words], ranks) == want
 
 
