@@ -57,6 +57,11 @@ def _names(rows: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _lookups(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2 ... letters up to the last of each row: their name, and that of those before the last."""
+    return list(zip(_names(rows), [np.zeros(len(rows), _U), *_names(rows[:, :-1])], strict=True))
+
+
 class Model:
     """One language: for each length, sorted names with log-linear parts."""
 
@@ -94,11 +99,11 @@ class Model:
         at = np.minimum(np.searchsorted(table[0], names), len(table[0]) - 1)
         return np.where(table[0][at] == names, table[1][at], missing)
 
-    def cost(self, rows: np.ndarray) -> np.ndarray:
-        """Negative log probability of the last letter of each row given those before."""
-        chance = np.full(len(rows), self.floor)
-        for k, name in enumerate(_names(rows), 1):
-            chance = self._find(self.seen[k - 1], name, 0.0) + self._find(self.back[k - 1], self._history(rows, k), 1.0) * chance
+    def cost(self, lookups: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Negative log probability of each row's last letter given those before."""
+        chance = np.full(len(lookups[0][0]), self.floor)
+        for (name, history), seen, back in zip(lookups, self.seen, self.back, strict=True):
+            chance = self._find(seen, name, 0.0) + self._find(back, history, 1.0) * chance
         return -np.log(chance)
 
 
@@ -118,7 +123,8 @@ class Languages:
             self.place, self.costs, new = {}, self.costs[:0], list(words)
         if new:
             rows, word = sequences(new, next(iter(self.models.values())).order)
-            own = np.stack([np.bincount(word, self.models[n].cost(rows), len(new)) for n in self.names], axis=1)
+            lookups = _lookups(rows)
+            own = np.stack([np.bincount(word, self.models[n].cost(lookups), len(new)) for n in self.names], axis=1)
             self.place.update(zip(new, range(len(self.costs), len(self.costs) + len(new)), strict=True))
             self.costs = np.concatenate((self.costs, own))
 

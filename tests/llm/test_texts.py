@@ -4,6 +4,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
+from tessera.llm import byte_pairs, languages
 from tessera.llm.byte_pairs import PATTERN, decoded, encode_texts, mergeable, ranks_file, read_ranks, replay, replay_short
 from tessera.llm.chats import format_chats, learned_text, read_chat
 from tessera.llm.languages import fit, known_languages, predictor
@@ -75,3 +76,21 @@ def test_sources_meet_their_weights(spark):
     assert mix_sources(docs.where("false")).isEmpty()
     counts = spark.createDataFrame([(2.0, 0.1353), (2.0, 0.1354), (2.0, 0.9999), (0.0, 0.5), (None, 0.5)], "rate double, u double")
     assert [r[0] for r in counts.select(poisson_count(F.col("rate"), F.col("u"))).collect()] == [0, 1, 9, 0, 0]
+
+
+def test_forgotten_words_and_pieces_change_no_result(spark, monkeypatch):
+    texts = ["the cat sat on the mat", "a dog and the cat ran", "der Hund und die Katze", "die Katze lief weg", "the dog sat", None, ""]
+    docs = spark.createDataFrame([(i, t, "en" if i % 4 < 2 else "de") for i, t in enumerate(texts[:4] * 5)], "doc_id int, text string, lang string")
+    models = fit(docs)
+    costs, sizes = models.judge(texts)
+    ranks = read_ranks(ranks_file())
+    roomy, small = (byte_pairs._Pieces(ranks, mergeable(ranks)) for _ in range(2))
+    roomy.learn(set(" ".join(filter(None, texts)).split()))
+    monkeypatch.setattr(languages, "REMEMBERED", 4)
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 4)
+    for _ in range(2):
+        for k, text in enumerate(texts):
+            again, size = models.judge([text])
+            assert np.allclose(again[0], costs[k]) and size[0] == sizes[k]
+            small.learn(set((text or "").split()))
+            assert all(roomy[w] == small[w] for w in (text or "").split())
