@@ -6,6 +6,7 @@ Each helper takes and returns a ``Column`` so it composes into a single
 
 from tessera.functions.columns import (
     ACCENTED,
+    COMBINING,
     UNACCENTED,
     combine_day_hour,
     cut,
@@ -24,6 +25,7 @@ from tessera.functions.columns import (
 
 __all__ = [
     "ACCENTED",
+    "COMBINING",
     "UNACCENTED",
     "combine_day_hour",
     "cut",

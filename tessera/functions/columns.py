@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accented letters and their unaccented base letters, position by position.
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuuncAAAAAAEEEEIIIIOOOOOUUUUNC"
+# Latin letters with diacritics and their base letters, position by position.
+_BASES = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]}
+ACCENTED = "".join(c for c, base in _BASES.items() if c != base and base.isascii())
+UNACCENTED = "".join(_BASES[c] for c in ACCENTED)
+
+# Diacritics written as characters of their own, after the letter.
+COMBINING = "".join(map(chr, range(0x300, 0x370)))
 
 # HTML character references decoded by decode_entities, as (entity, text).
 HTML_ENTITIES = [
@@ -139,8 +145,8 @@ def strip_html(c: Column | str) -> Column:
 
 
 def fold_accents(c: Column | str) -> Column:
-    """Replace accented Latin letters by their base letter."""
-    return F.translate(_col(c), ACCENTED, UNACCENTED)
+    """Replace Latin letters with diacritics by their base letter and drop combining marks."""
+    return F.translate(_col(c), ACCENTED + COMBINING, UNACCENTED)
 
 
 def cut(c: Column | str, edges: list[float], labels: list[str]) -> Column:

@@ -133,3 +133,12 @@ def test_vector_jobs_run(spark, odd):
     assert abs(np.linalg.norm(emb["content_vector"]) - 1.0) < 1e-5
     pca = plan.channel_vector_pca(spark, odd).first()
     assert len(pca["coords"]) == 32
+
+
+def test_diacritics_of_any_latin_letter_are_folded(spark):
+    from tessera.functions import fold_accents
+
+    words = ["Škoda žena ý", "cafe\u0301 man\u0303ana", "Việt Łódź", "ñandú", "", None]
+    rows = spark.createDataFrame(list(enumerate(words)), "id int, word string")
+    assert [r.w for r in rows.select("id", fold_accents("word").alias("w")).orderBy("id").collect()] == [
+        "Skoda zena y", "cafe manana", "Viet Łodz", "nandu", "", None]
