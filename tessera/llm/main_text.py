@@ -4,9 +4,9 @@ A page becomes lines of text at its block elements.  Elements that hold no
 article by name (menus, headers, footers, forms, asides, scripts, or a class,
 id or role that says so) are left out while parsing.  For the other lines the
 ratio of text outside links to tags is smoothed with a Gaussian over their
-neighbours, and lines above a threshold form clusters.  The element around
-most of the clusters' text is the content region; all of its lines are kept,
-so short paragraphs in the middle of an article stay.
+neighbours, and lines above a threshold form clusters.  The article element
+around most of the clusters' text is the content region, or else the innermost
+element around all lines of prose.  All of its lines are kept, however short.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ notices notification overlay pager pagination paywall popup promo promoted promo
 replies responses search share sharing shoutbox sidebar signup skip social sponsor sponsored subscribe subscription tabs taboola
 toolbar topbar widget widgets""".split())
 
+#: Lines with this much smoothed text a tag are prose, whatever the rest of the page holds.
+PROSE = 20
+
 _WORD = re.compile(r"[a-z]+")
 _CUT_OFF = re.compile(r"<(?:!--(?:(?!-->).)*|[A-Za-z/!?][^<>]*)\Z", re.S)
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -70,6 +73,18 @@ class _Lines(HTMLParser):
         """Line numbers are not needed, and counting them takes time."""
         return j
 
+    def around(self, elements: list[int]) -> int:
+        """The innermost element around all of ``elements``, 0 for the page."""
+        found = elements[0] if elements else 0
+        for element in elements:
+            # Elements are numbered from the outside in, so the higher number is never around the other.
+            while element != found:
+                if element > found:
+                    element = self.parent[element]
+                else:
+                    found = self.parent[found]
+        return found
+
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
@@ -154,7 +169,8 @@ def main_text(html: str | None) -> str:
         return ""
     ratio = np.array([max(len(text) - linked, 0) / (tags + 1) for text, tags, linked, _, _ in lines])
     high = _smoothed(ratio)
-    rich = high >= min(high.mean(), high.max() / 2)
+    usual = min(high.mean(), high.max() / 2)
+    rich = high >= usual
     held: dict[int, float] = {}
     for (text, _, linked, element, _), chosen in zip(lines, rich, strict=True):
         while chosen:
@@ -168,7 +184,8 @@ def main_text(html: str | None) -> str:
     while around and page.kind[around] not in ("article", "main"):
         around = page.parent[around]
     whole = bool(around)
-    region = around or region
+    # One long paragraph lifts the threshold, so all prose counts where no article element sets the bounds.
+    region = around or page.around([line[3] for line, n in zip(lines, high, strict=True) if n >= min(usual, PROSE)])
 
     def inside(element: int) -> bool:
         while element and element != region:
@@ -177,14 +194,9 @@ def main_text(html: str | None) -> str:
 
     own = [k for k, line in enumerate(lines) if inside(line[3])]
     if not whole and own:
-        # Without an article element, lines before the first and after the last cluster are surroundings.
-        chosen = [k for k in own if rich[k]] or own
-        first, last = chosen[0], chosen[-1]
-        while first - 1 in own and lines[first - 1][4]:
-            first -= 1
-        own = [k for k in own if first <= k <= last]
-        title = [k for k in range(first) if lines[k][4] and k not in own]
-        own = title[-1:] + own
+        # The title and what follows it can stand before the element that holds the paragraphs.
+        title = [k for k in range(own[0]) if lines[k][4]]
+        own = [*range(title[-1] if title else own[0], own[0]), *own]
     links = [lines[k][2] >= 0.9 * len(lines[k][0]) for k in own]
     menu = set()
     for k in range(len(own) - 2):

@@ -67,6 +67,14 @@ def test_main_text_leaves_surroundings_out():
     assert [main_text(x) for x in (None, "", "<nav>x</nav>", "a &lt; b <i")] == ["", "", "", "a < b"]
 
 
+def test_main_text_keeps_short_paragraphs_beside_a_long_one():
+    short = [f"Short paragraph {k} of the page, which says a little more about its own subject." for k in range(10)]
+    want = "\n".join(["Title", "word " * 999 + "end", *short, "The end"])
+    paragraphs = "".join(f"<p>{text}</p>" for text in [*short, "The end"])
+    for page in ("<div><h1>Title</h1><p>{}</p>{}</div>", "<h1>Title</h1><div><div><p>{}</p></div><div>{}</div></div>"):
+        assert main_text("<nav><a href=/>Home</a></nav>" + page.format("word " * 999 + "end", paragraphs) + "<footer>2020</footer>") == want
+
+
 def test_sources_meet_their_weights(spark):
     docs = spark.range(30_000).select("id", F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit("some text").alias("text"), F.lit(1).alias("rate"))
     mixed = mix_sources(docs, {"small": 1, "large": 3})
