@@ -2,11 +2,14 @@
 
 A page becomes lines of text at its block elements.  Elements that hold no
 article by name (menus, headers, footers, forms, asides, scripts, or a class,
-id or role that says so) are left out while parsing.  For the other lines the
+id or role that says so) are left out, unless the page's article or main element
+stands in them.  For the other lines the
 ratio of text outside links to tags is smoothed with a Gaussian over their
 neighbours, and lines above a threshold form clusters.  The article element
 around most of the clusters' text is the content region, or else the innermost
-element around all lines of prose.  All of its lines are kept, however short.
+element around all lines of prose.  All of its lines are kept, however short; only
+outside an article or main element are three or more lines of links in a row
+taken for a menu.
 """
 
 from __future__ import annotations
@@ -34,11 +37,18 @@ tfoot th thead tr ul""".split())
 #: Blocks that can hold other blocks; only these are kept track of.
 HOLDERS = BLOCKS - frozenset("p h1 h2 h3 h4 h5 h6 hr li dt dd td th tr".split())
 
+#: Elements that surround an article.
+SURROUNDINGS = frozenset("aside dialog footer form menu nav".split())
+
 #: Elements whose text is never part of an article.
-OUTSIDE = frozenset("""aside audio button canvas datalist dialog embed footer form head iframe input label map math menu nav
-noembed noframes noscript object option script select style svg template textarea title video""".split())
+SILENT = frozenset("""audio button canvas datalist embed head iframe input label map math noembed noframes noscript object
+option script select style svg template textarea title video""".split())
+
+#: Words that say only where or in what form a marked element stands.
+PLAIN = frozenset("""area bar block bottom box button buttons container form global icons inner item items left link links
+list outer page posts primary secondary section site top visually wrap wrapper""".split())
 
-#: Words in a class, id or role that mark what surrounds an article.
+#: Words of which a class, id or role consists, besides plain ones, that marks what surrounds an article.
 MARKED = frozenset("""ad ads adsense advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs
 captcha comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
 disqus dropdown footer gdpr header hidden login masthead menu menubar menus modal nav navbar navigation newsletter notice
@@ -51,19 +61,26 @@ PROSE = 20
 
 _WORD = re.compile(r"[a-z]+")
 _CUT_OFF = re.compile(r"<(?:!--(?:(?!-->).)*|[A-Za-z/!?][^<>]*)\Z", re.S)
+_OF_ARTICLES = frozenset("comment comments reply ad ads related promo".split())  # marks that count on an article element
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
+def _marks(name: str) -> bool:
+    """Whether one class, id or role as a whole names surroundings: site-header does, has-sidebar and entry-header do not."""
+    words = set(_WORD.findall(name.lower()))
+    return not words.isdisjoint(MARKED) and words <= MARKED | PLAIN
+
+
 class _Lines(HTMLParser):
     """Collects the lines of a page with their tag and link counts and place."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # elements around the current place: name and number
-        self.parent: dict[int, int] = {0: 0}
-        self.kind: dict[int, str] = {0: ""}
+        self.parent: list[int] = [0]
+        self.kind: list[str] = [""]
+        self.marked: list[bool] = [False]
         self.lines: list[tuple[str, int, int, int, bool]] = []  # text, tags, characters in links, element, heading
-        self.number = 0
         self.out: int | None = None  # length of ``open`` where text began to be left out
         self.text: list[str] = []
         self.tags = self.linked = self.link = 0
@@ -92,18 +109,19 @@ class _Lines(HTMLParser):
         self.text, self.tags, self.linked, self.heading = [], 0, 0, False
 
     @staticmethod
-    def _outside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in OUTSIDE:
+    def _surrounds(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
+        if tag in SURROUNDINGS or tag == "header" and not inside_article:
             return True
         if tag in ("html", "body", "article", "main") or tag in _HEADINGS:
-            words = [v for k, v in attrs if k in ("class", "id") and v] if tag == "article" else []
-            return any(w in ("comment", "comments", "reply", "ad", "ads", "related", "promo") for v in words for w in _WORD.findall(v.lower()))
+            names = [n for k, v in attrs if k in ("class", "id") and v for n in v.split()] if tag == "article" else []
+            return any(_marks(n) and not _OF_ARTICLES.isdisjoint(_WORD.findall(n.lower())) for n in names)
         for key, value in attrs:
             if key == "hidden" or key == "aria-hidden" and value == "true":
                 return True
             if key == "style" and value and re.search(r"display\s*:\s*none", value.lower()):
                 return True
-            if key in ("class", "id", "role") and value and not MARKED.isdisjoint(_WORD.findall(value.lower())):
+            # An article's own header holds its title.
+            if key in ("class", "id", "role") and value and any(_marks(n) for n in value.split() if not (inside_article and n.lower() == "header")):
                 return True
         return False
 
@@ -114,18 +132,24 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        if tag in ("article", "main") and self.out is not None and self.open[self.out][0] in ("nav", "header"):
-            # An article never stands in a menu: the menu's end tag is missing.
-            del self.open[self.out:]
-            self.out = None
-        inside_article = any(name == "article" for name, _ in self.open)
-        outside = self.out is None and (self._outside(tag, attrs) or tag == "header" and not inside_article)
-        if tag in HOLDERS or outside or self.out is not None and tag == self.open[self.out][0]:
-            self.number += 1
-            self.parent[self.number], self.kind[self.number] = self.open[-1][1] if self.open else 0, tag
+        if tag in ("article", "main"):
+            if self.out is not None and self.open[self.out][0] not in SILENT:
+                self.out = None
+            menu = next((k for k, (_, n) in enumerate(self.open) if self.marked[n]), None)
+            if menu is not None and self.open[menu][0] in ("nav", "header"):
+                # An article never stands in a menu: the menu's end tag is missing.
+                del self.open[menu:]
+        inside_article = any(name in ("article", "main") for name, _ in self.open)
+        surrounds = self._surrounds(tag, attrs, inside_article)
+        # Within a line, text is left out at once; blocks are judged when the whole page is known.
+        outside = self.out is None and (tag in SILENT or surrounds and tag not in BLOCKS)
+        if tag in HOLDERS or surrounds or outside or any(tag == name for name, _ in self.open):
+            self.parent.append(self.open[-1][1] if self.open else 0)
+            self.kind.append(tag)
+            self.marked.append(surrounds and tag in BLOCKS)
             if outside:
                 self.out = len(self.open)
-            self.open.append((tag, self.number))
+            self.open.append((tag, len(self.kind) - 1))
         if self.out is None:
             self.tags += 1
             self.link += tag == "a"
@@ -150,6 +174,40 @@ class _Lines(HTMLParser):
                 self.linked += len(data)
 
 
+    def kept(self) -> list[tuple[str, int, int, int, bool]]:
+        """The lines outside surroundings; elements around the page's article are none."""
+        size = [0] * len(self.kind)
+        for text, _, linked, element, _ in self.lines:
+            size[element] += len(text) - linked
+        for element in range(len(size) - 1, 0, -1):
+            size[self.parent[element]] += size[element]
+
+        def left_out() -> list[bool]:
+            out = [False] * len(self.kind)
+            for element in range(1, len(out)):
+                out[element] = self.marked[element] or out[self.parent[element]]
+            return out
+
+        out = left_out()
+        for kind in ("main", "article"):
+            found = [e for e, name in enumerate(self.kind) if name == kind and not self.marked[e] and size[e] > 0]
+            if found and all(out[e] for e in found):
+                element = max(found, key=size.__getitem__)
+                # A teaser beside the text of a main element is not the page's article.
+                if kind == "article" and sum(len(line[0]) - line[2] for line in self.lines if not out[line[3]] and self._in_main(line[3])) > size[element]:
+                    break
+                while element:
+                    self.marked[element] = False
+                    element = self.parent[element]
+                out = left_out()
+        return [line for line in self.lines if not out[line[3]]]
+
+    def _in_main(self, element: int) -> bool:
+        while element and self.kind[element] != "main":
+            element = self.parent[element]
+        return bool(element)
+
+
 def _smoothed(ratio: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     reach = np.arange(-3, 4)
     bell = np.exp(-(reach**2) / (2 * sigma**2))
@@ -164,7 +222,7 @@ def main_text(html: str | None) -> str:
     page.feed(_CUT_OFF.sub("", html))
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = page.kept()
     if not lines:
         return ""
     ratio = np.array([max(len(text) - linked, 0) / (tags + 1) for text, tags, linked, _, _ in lines])
@@ -197,6 +255,8 @@ def main_text(html: str | None) -> str:
         # The title and what follows it can stand before the element that holds the paragraphs.
         title = [k for k in range(own[0]) if lines[k][4]]
         own = [*range(title[-1] if title else own[0], own[0]), *own]
+    if whole:
+        return "\n".join(lines[k][0] for k in own)
     links = [lines[k][2] >= 0.9 * len(lines[k][0]) for k in own]
     menu = set()
     for k in range(len(own) - 2):

@@ -75,6 +75,20 @@ def test_main_text_keeps_short_paragraphs_beside_a_long_one():
         assert main_text("<nav><a href=/>Home</a></nav>" + page.format("word " * 999 + "end", paragraphs) + "<footer>2020</footer>") == want
 
 
+def test_main_text_survives_marks_around_and_inside_the_article():
+    text = "A paragraph of the article that goes on and on for a while."
+    sources = "<ul><li><a href=a>One</a></li><li><a href=b>Two</a></li><li><a href=c>Three</a></li></ul>"
+    article = f"<article><div class='entry-header'><h1>Title</h1></div><p>{text}</p>{sources}<div class='share-buttons'>Share this</div></article>"
+    want = f"Title\n{text}\nOne\nTwo\nThree"
+    comment = "<div id=comments><article class=comment>What a long comment a reader has written below this article today.</article></div>"
+    for holder in ("<div class='layout has-sidebar'>{}</div>", "<div class=sidebar><div class='widget'>{}</div></div>", "<form>{}</form>", "<span class=hidden>{}</span>",
+                   "<nav><a href=/>Home</a>{}"):
+        assert main_text("<div class='site-header'>My site</div>" + holder.format(article) + comment) == want
+    teaser = "<aside><article><p>Another story.</p></article></aside>"
+    assert main_text(f"<main><header><h1>Title</h1></header><p>{text}</p>{teaser}</main>") == f"Title\n{text}"
+    assert main_text(f"<div>{sources}<h1>Title</h1><p>{text}</p></div>") == f"Title\n{text}"
+
+
 def test_sources_meet_their_weights(spark):
     docs = spark.range(30_000).select("id", F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit("some text").alias("text"), F.lit(1).alias("rate"))
     mixed = mix_sources(docs, {"small": 1, "large": 3})
