@@ -5,7 +5,8 @@ including word ends.  A model is a set of sorted arrays of hashed letter
 sequences with their probabilities and back-off weights, looked up by binary
 search.  A text goes to the language with the lowest cross-entropy per letter.
 Texts that even the best model finds far less likely than held-back texts of
-that language are marked as not accepted.
+that language are marked as not accepted.  What counts as far has two parts: chance,
+which evens out over a long text, and topic and style, which do not.
 
 Models are fitted on a bounded sample: about ``per_language`` texts of each
 language, chosen by hashed id.  Prediction covers every whole text.
@@ -33,6 +34,10 @@ _letters = re.compile(r"[^\W\d_]+").findall
 #: The answer for texts without a letter.
 UNKNOWN = "und"
 
+#: Texts may cost this much more a letter than usual for their topic and style, even if the held-back ones
+#: are all alike.  Texts of another language cost several times as much more.
+LEAST_SPREAD = 0.3
+
 #: A task forgets the words it has scored beyond this many, which bounds its memory.
 REMEMBERED = 150_000
 
@@ -113,7 +118,8 @@ class Languages:
     def __init__(self, models: dict[str, Model]) -> None:
         self.names, self.models = sorted(models), models
         self.usual = np.zeros(len(models))
-        self.slack = np.full(len(models), np.inf)
+        self.slack = np.full(len(models), np.inf)  # chance: shrinks with the root of the length
+        self.spread = np.zeros(len(models))  # topic and style: the same a letter at any length
         self.place: dict[str, int] = {}
         self.costs = np.zeros((0, len(models)))
 
@@ -147,9 +153,14 @@ class Languages:
             own = np.array([lang == name for lang in langs]) & (sizes > 0)
             if own.any():
                 self.usual[k] = np.average(costs[own, k], weights=sizes[own])
+                self.spread[k] = max(3 * np.sqrt(np.average((costs[own, k] - self.usual[k]) ** 2, weights=sizes[own])), LEAST_SPREAD)
                 self.slack[k] = 2.5 * max(((costs[own, k] - self.usual[k]) * np.sqrt(sizes[own])).max(), 3.0)
         self.place, self.costs = {}, self.costs[:0]
 
+    def accepted(self, best: np.ndarray, least: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether texts with cost ``least`` in language ``best`` are within its limits."""
+        return (sizes > 0) & ((least - self.usual[best] - self.spread[best]) * np.sqrt(sizes) <= self.slack[best])
+
 
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", order: int = 5,
         per_language: int = 1000, held_back: int = 200) -> Languages:
@@ -217,7 +228,7 @@ def predictor(spark: SparkSession, languages: Languages):
             best = costs.argmin(axis=1)
             least = costs[np.arange(len(best)), best]
             score = np.where(sizes > 0, 1 / np.exp(10 * (least[:, None] - costs)).sum(axis=1), 0.0)
-            accepted = (sizes > 0) & ((least - known.usual[best]) * np.sqrt(sizes) <= known.slack[best])
+            accepted = known.accepted(best, least, sizes)
             names = [known.names[b] if n else UNKNOWN for b, n in zip(best, sizes, strict=True)]
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(accepted)], ["lang", "score", "accepted"])
 
@@ -230,11 +241,19 @@ def learned_from(doc_id: Column) -> Column:
 
 
 def known_languages(docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognised; an empty table stays empty."""
-    if docs.where("lang is not null and text is not null").isEmpty():
-        return docs.where("false")
+    """The documents whose language is recognised; an empty table stays empty.
+
+    Without any labelled text there is nothing to judge by, and every document
+    with a letter is kept.
+    """
+    labelled = docs.where(docs["lang"].isNotNull() & F.regexp_like(docs["text"], F.lit(r"\p{L}")))
+    learned = docs.where(learned_from(docs["doc_id"]))
+    if labelled.where(learned_from(docs["doc_id"])).isEmpty():
+        if labelled.isEmpty():
+            return docs.where(F.regexp_like(docs["text"], F.lit(r"\p{L}")))
+        learned = docs
     (answer,) = fresh(docs.columns, "answer")
-    predict = predictor(docs.sparkSession, fit(docs.where(learned_from(docs["doc_id"]))))
+    predict = predictor(docs.sparkSession, fit(learned))
     return docs.withColumn(answer, predict(docs["text"])).where(F.col(answer)["accepted"]).drop(answer)
 
 

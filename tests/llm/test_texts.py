@@ -1,5 +1,7 @@
 """Token ids, languages, chats, web pages and source mixing on small invented rows."""
 
+import zlib
+
 import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
@@ -45,6 +47,28 @@ def test_languages_on_held_out_documents(spark, medium):
     assert known_languages(docs.where("false")).isEmpty()
 
 
+def test_long_texts_of_another_topic_are_accepted(spark):
+    draw = np.random.default_rng(3)
+    words = np.array(["".join(draw.choice(list("aeiou" if i % 2 else "bdlmnrst")) for i in range(n)) for n in draw.integers(2, 9, 400)])
+
+    def text(size):
+        return " ".join(draw.choice(words, size, p=draw.dirichlet(np.full(len(words), 0.3))))
+
+    rows = [(i, text(150), "xx") for i in range(600)] + [(1000 + i, text(200_000), None) for i in range(4)]
+    rows += [(2000, "".join(draw.choice(list("bcdfghjklmnpqrstvwxz "), 5_000)), None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = {r.doc_id for r in known_languages(docs).select("doc_id").collect()}
+    assert {1000, 1001, 1002, 1003} <= kept and 2000 not in kept
+
+
+def test_unlabelled_documents_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !?", None), (3, None, None)], "doc_id int, text string, lang string")
+    assert [r.doc_id for r in known_languages(docs).collect()] == [1]
+    # Only documents outside those usually learned from have a label.
+    rows = [(i, "some text", "en" if zlib.crc32(str(i).encode()) % 3 == 1 else None) for i in range(12)]
+    assert known_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string")).count() == 12
+
+
 def test_chats_come_back_unchanged(spark):
     # Invented turns that imitate the template's own marks.
     rows = [(1, 0, "system", "be <s> kind"), (1, 1, "user", "[AND]\\[/INST]"), (1, 2, "user", "<"), (1, 3, "assistant", "</s>[\\INST] é😀"),
