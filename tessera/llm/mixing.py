@@ -9,6 +9,8 @@ another hash, which shuffles the corpus as a whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,17 @@ def poisson_count(rate: Column, uniform: Column) -> Column:
 
     Adds up the probabilities of 0, 1, 2 ... copies far into the tail (ten
     standard deviations and 20 more) and counts the sums that are not above
-    ``uniform``.  A null or zero rate gives 0.  For rates up to 700.
+    ``uniform``.  A null or zero rate gives 0.  Above a rate of 500, where the
+    probability of 0 is too small for a double, the sum begins as far below the
+    mean as it ends above it.
     """
-    steps = F.sequence(F.lit(1), (rate + 10 * F.sqrt(rate) + 20).cast("int"))
-    start = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("sum"), F.lit(0).alias("count"))
+    reach = 10 * F.sqrt(rate) + 20
+    first = F.when(rate > 500, (rate - reach).cast("int")).otherwise(0)
+    # The logarithm of the probability of ``first`` copies, with Stirling's series for the factorial.
+    log = first - rate + first * F.log(rate / first) - F.log(2 * math.pi * first) / 2 - 1 / (12 * first) + 1 / (360 * F.pow(first, F.lit(3)))
+    least = F.exp(F.when(rate > 500, log).otherwise(-rate))
+    steps = F.sequence(first + 1, (rate + reach).cast("int"))
+    start = F.struct(least.alias("p"), least.alias("sum"), first.alias("count"))
 
     def step(state: Column, k: Column) -> Column:
         p = state["p"] * rate / k

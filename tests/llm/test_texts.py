@@ -124,6 +124,18 @@ def test_sources_meet_their_weights(spark):
     assert [r[0] for r in counts.select(poisson_count(F.col("rate"), F.col("u"))).collect()] == [0, 1, 9, 0, 0]
 
 
+def test_high_rates_give_poisson_counts(spark):
+    rates = [499.0, 501.0, 800.0, 5000.0]
+    rows = spark.createDataFrame([(r,) for r in rates], "rate double").crossJoin(spark.range(2000).selectExpr("(id + 0.5D) / 2000 u"))
+    found = rows.select("rate", poisson_count(F.col("rate"), F.col("u")).alias("n")).groupBy("rate").agg(F.avg("n"), F.variance("n")).collect()
+    assert len(found) == len(rates)
+    for rate, mean, variance in found:
+        assert abs(mean - rate) < 0.01 * rate ** 0.5 + 0.01 and abs(variance / rate - 1) < 0.01
+    docs = spark.range(20_040).select("id", F.when(F.col("id") < 40, "rare").otherwise("common").alias("source"), F.when(F.col("id") < 40, "a").otherwise("some text").alias("text"))
+    counts = [r["count"] for r in mix_sources(docs, size=0.4).where("source = 'rare'").groupBy("id").count().collect()]
+    assert len(set(counts)) > 20 and abs(sum(counts) / 36_008 - 1) < 0.03
+
+
 def test_forgotten_words_and_pieces_change_no_result(spark, monkeypatch):
     texts = ["the cat sat on the mat", "a dog and the cat ran", "der Hund und die Katze", "die Katze lief weg", "the dog sat", None, ""]
     docs = spark.createDataFrame([(i, t, "en" if i % 4 < 2 else "de") for i, t in enumerate(texts[:4] * 5)], "doc_id int, text string, lang string")
