@@ -1,9 +1,10 @@
 """Keyed surrogates for personal data in texts, with Spark expressions only.
 
 Found are e-mail addresses, IPv4 addresses, card, account and phone numbers, and
-the names of people who are introduced by a title such as Mrs or Herr.  Once
-introduced, a name is also replaced where it stands without its title in the
-same text.
+the names of people who are introduced by a title such as Mrs or Herr or by words
+such as "my name is", or who have a common given name; the capitalised word after
+a given name counts as the family name.  Once found, a name is also replaced where
+it stands by itself in the same text.
 
 Every letter or digit moves within its own kind (vowels, consonants, digits; each
 script and case by itself) by an amount drawn from the key and the characters
@@ -22,7 +23,27 @@ from tessera.llm.shared import fresh
 from tessera.sources import read_table
 
 #: Titles that introduce a name.
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Señor", "Señora", "Sr", "Sra", "Monsieur", "Madame", "Mme", "Mlle", "Господин", "Госпожа"]
+TITLES = """Mr Mrs Ms Miss Mx Sir Dr Doctor Prof Professor Herr Herrn Frau Doktor Señor Señora Señorita Sr Sra Srta Don Doña Dra Doctora
+Profesor Profesora Monsieur Madame Mademoiselle Mme Mlle Docteur Professeur Maître Господин Госпожа Доктор Профессор""".split()
+
+#: Words before a name with which people introduce themselves.
+CUES = ["my name is", "mein Name ist", "ich heiße", "ich heisse", "me llamo", "mi nombre es", "je m['’]appelle", "mon nom est", "меня зовут"]
+
+#: Common given names that are no other words.
+GIVEN_NAMES = """Aaron Adam Adrian Agnes Alan Albert Alejandro Alexander Alexandra Alice Alicia Amanda Amy Ana Anastasia Andrea Andreas Andrew
+Andrés Angela Anita Ann Anna Anne Annette Anthony Antoine Antonio Arthur Barbara Beatriz Benjamin Bernard Bernd Birgit Brian Brigitte Camille
+Carla Carlos Carmen Carol Caroline Catherine Charles Charlotte Christian Christina Christine Christoph Christopher Claire Claudia Cristina
+Céline Daniel Daniela David Deborah Denis Diego Dieter Dmitri Dominique Donald Donna Dorothy Eduardo Edward Elena Elisabeth Elizabeth Emily Emma
+Enrique Eric Eva Felix Fernando Florian François Françoise Friedrich Gabriel Gary George Gerald Gerhard Guillaume Gérard Günter Hans Hannah
+Heinz Helen Helga Helmut Henri Henry Hélène Ignacio Igor Ingrid Irina Isabel Isabelle Ivan Jacob Jacques James Jane Janet Jason Javier Jean
+Jeffrey Jennifer Jessica Joan John Jonathan Jorge Joseph José Juan Judith Julia Julie Julien Jörg Jürgen Karen Karin Karl Katharina Kathleen
+Kevin Klaus Kurt Larry Laura Lisa Lucía Luis Léa Manuel Manuela Marcel Margaret Maria Marie Marina Markus Martin Martina Mary María Mateo
+Matthew Matthias Maurice Melissa Michael Michel Michelle Miguel Monika Monique Nancy Natalia Nathalie Nicholas Nicolas Nicole Nikolai Olga
+Oliver Otto Pablo Patricia Patrick Paul Paula Pedro Peter Philip Philippe Pierre Rachel Rafael Ralf Raquel Raymond Rebecca Renate Richard
+Robert Roberto Roger Ronald Ruth Sabine Samuel Sandra Sarah Scott Sebastian Sergei Sergio Sharon Simone Sophie Stefan Stefanie Stephanie
+Stephen Steven Susan Susanne Svetlana Sylvie Tatiana Teresa Thierry Thomas Timothy Tobias Ursula Uwe Valérie Victoria Vladimir Walter
+Werner William Wolfgang Yolanda Yves Álvaro Élodie Алексей Александр Анастасия Андрей Анна Борис Виктор Владимир Галина Дмитрий Екатерина
+Елена Иван Игорь Ирина Мария Михаил Наталья Николай Ольга Павел Светлана Сергей Татьяна Юлия""".split()
 
 #: Characters that may stand for one another, besides the same kinds in upper case.
 KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "äöü", "âêîôû", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
@@ -30,7 +51,10 @@ KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìò
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[0-9])"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-DATE = r"(?:[0-9]{4}(?<ymd>[-./ ])[0-9]{1,2}\k<ymd>[0-9]{1,2}|[0-9]{1,2}(?<dmy>[-./ ])[0-9]{1,2}\k<dmy>[0-9]{4})(?![0-9])"
+MONTH, DAY, YEAR = "(?:0?[1-9]|1[0-2])", "(?:0?[1-9]|[12][0-9]|3[01])", "[12][0-9]{3}"
+# Where another group follows after the same separator, and is no time of day, the digits are no date but a longer number.
+DATE = (rf"(?:{YEAR}(?<ymd>[-./ ]){MONTH}\k<ymd>{DAY}(?![0-9]|\k<ymd>[0-9]++(?!:))|"
+        rf"(?:{DAY}(?<dmy>[-./ ]){MONTH}\k<dmy>|{MONTH}(?<mdy>[-./ ]){DAY}\k<mdy>){YEAR}(?![0-9]|(?:\k<dmy>|\k<mdy>)[0-9]++(?!:)))")
 ACCOUNT = r"(?:[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{12,30})"
 # Numbers under +1 have ten more digits; no number runs on into an address.
 DIGIT = rf"[ ().-]{{0,2}}(?!{ADDRESS}|{EMAIL})[0-9]"
@@ -38,7 +62,18 @@ PHONE = rf"(?:\+1(?:{DIGIT}){{10}}(?![0-9])|\+[0-9](?:{DIGIT}){{6,14}}|\(?(?!{AD
 NUMBER = f"(?<![0-9A-Za-z])(?!{DATE})(?:{ACCOUNT}|{PHONE})(?![0-9A-Za-z])"
 ENTITY = f"{EMAIL}|{ADDRESS}|{NUMBER}"
 NAME = r"\p{Lu}\p{L}+"
-INTRODUCED = rf"(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? ({NAME}(?:[ -]{NAME}){{0,2}})"
+INTRODUCED = (rf"(?<!\p{{L}})(?:(?:(?iu:{'|'.join(CUES)}) )?+(?:(?:{'|'.join(TITLES)})\.? )++|(?iu:{'|'.join(CUES)}) )"
+              rf"({NAME}(?:[ -]{NAME}){{0,2}})")
+
+
+def _names(text: Column) -> Column:
+    """The distinct words of people's names in ``text``."""
+    introduced = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(INTRODUCED), F.lit(1)), lambda n: F.split(n, "[ -]")))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\p{L})(\p{Lu}\p{Ll}++)(?!\p{L})"), F.lit(1)))
+    given = F.filter(words, lambda word: word.isin(GIVEN_NAMES))
+    one = F.concat(F.lit("(?:"), F.array_join(given, "|"), F.lit(")[ -]"))
+    family = F.when(F.size(given) > 0, F.regexp_extract_all(text, F.concat(F.lit(r"(?<!\p{L})(?:"), one, F.lit("){1,3}("), F.lit(NAME), F.lit(")")), F.lit(1)))
+    return F.array_distinct(F.concat(introduced, given, F.coalesce(family, F.array().cast("array<string>"))))
 
 
 def _amount(key: str, before: Column) -> Column:
@@ -86,11 +121,10 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     stays empty.  ``key`` is secret: who knows it can undo the replacement.
     """
     names, found = fresh(docs.columns, "names", "found")
-    introduced = F.transform(F.regexp_extract_all(docs[text], F.lit(INTRODUCED), F.lit(1)), lambda n: F.split(n, "[ -]"))
     named = F.size(names) > 0
     wanted = F.when(named, F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))).otherwise(F.lit(ENTITY))
     # Most texts have no digit, @ or title and need no closer look.
-    rows = docs.withColumn(names, F.array_distinct(F.flatten(introduced)))
+    rows = docs.withColumn(names, _names(docs[text]))
     rows = rows.withColumn(found, F.when(named | F.regexp_like(rows[text], F.lit("[0-9@]")),
                                          F.regexp_extract_all(rows[text], F.concat(F.lit("("), wanted, F.lit(")")), F.lit(1))))
     moved = F.transform(found, lambda e: F.when(F.regexp_like(e, F.lit(f"^{ADDRESS}$")), _moved_address(e, key)).otherwise(_moved(e, key)))

@@ -48,3 +48,21 @@ def test_entities_side_by_side_are_replaced_one_by_one(spark):
     assert all(a != b for a, b in new.items())
     assert out[4:] == [f"{new[phone]} {new[address]}", f"{new[address]} {new[phone]}", f"{new[phone]} {new[mail]}", f"{new[card]} {new[address]}",
                        f"{new[phone]} {new[card]}", f"{new[phone]} 12 cats", f"12 {new[address]}"]
+
+
+def test_numbers_that_begin_like_dates_are_replaced(spark):
+    # All numbers are made up for the test.
+    numbers = ["0664 12 34 567", "2012 12 12 567", "12 12 2012 567", "1664-13-34-567"]
+    dates = ["2024-01-15", "2024 01 15 12:30", "15.01.2024 12:30", "1/31/2024", "31/1/2024 3 cats"]
+    out = [r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(numbers + dates)), "id int, text string"), "k").orderBy("id").collect()]
+    assert all(a != b for a, b in zip(out, numbers, strict=False)) and out[len(numbers):] == dates
+
+
+def test_names_are_found_by_titles_cues_and_given_names(spark):
+    # All people are made up for the test.
+    texts = ["Ask Prof. Dr. Zorn or Dr Quill.", "Hello, my name is Zelda Quill.", "Ich heiße Zorn.", "Yesterday Anna Maria Zorn wrote; Zorn left.", "меня зовут Зоря",
+             "Herr Dr. Zorn", "Then Peter came.", "The Old Town was quiet."]
+    out = [r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").orderBy("id").collect()]
+    assert not re.search("Zorn|Quill|Zelda|Anna|Maria|Peter|Зоря", " ".join(out))
+    assert out[0].startswith("Ask Prof. Dr. ") and out[1].startswith("Hello, my name is ") and out[3].startswith("Yesterday ") and out[5].startswith("Herr Dr. ")
+    assert out[7] == texts[7]
