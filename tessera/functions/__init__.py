@@ -11,6 +11,7 @@ from tessera.functions.columns import (
     combine_day_hour,
     cut,
     fold_accents,
+    fresh,
     hours_between,
     iso_duration_seconds,
     normalize_date,
@@ -31,6 +32,7 @@ __all__ = [
     "cut",
     "decode_entities",
     "fold_accents",
+    "fresh",
     "hours_between",
     "iso_duration_seconds",
     "normalize_date",

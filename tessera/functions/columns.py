@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def fresh(taken: Iterable[str], *names: str) -> list[str]:
+    """Column names starting with ``names`` that do not clash with ``taken``."""
+    used = {t.lower() for t in taken}
+    out = []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        out.append(name)
+    return out
+
+
 def parse_tags(c: Column | str, lower: bool = True) -> Column:
     """``<a><b>`` to ``[a, b]``; null or empty text gives an empty array."""
     c = _col(c)
