@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import fresh
 from tessera.llm.hashing import mix
-from tessera.llm.shared import fresh, row_key, staged
+from tessera.llm.shared import row_key, staged
 from tessera.sources import read_table
 
 _U = np.uint64

@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tessera.functions import fresh
 from tessera.llm.hashing import Words, mix, slices, span_names
-from tessera.llm.shared import components, fresh, row_key, staged, text_bytes
+from tessera.llm.shared import components, row_key, staged, text_bytes
 from tessera.sources import read_table
 
 _U = np.uint64

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +23,6 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-def fresh(taken: Iterable[str], *names: str) -> list[str]:
-    """Column names starting with ``names`` that do not clash with ``taken``."""
-    used = {t.lower() for t in taken}
-    out = []
-    for name in names:
-        while name.lower() in used:
-            name += "_"
-        used.add(name.lower())
-        out.append(name)
-    return out
-
-
 def row_key(*columns: Column) -> Column:
     """A 64-bit name of a row's identifying values; nulls count as a value."""
     return F.xxhash64(*[x for c in columns for x in (c.isNull(), c)])
