@@ -356,10 +356,11 @@ class Decoder:
             return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
 
 
-def _few(batch: pa.Array, rows: int = 256) -> Iterator[pa.Array]:
-    """The values in short arrays, so that a task never holds the lists of a whole batch."""
-    for k in range(0, len(batch), rows):
-        yield batch[k:k + rows]
+def _few(batches: Iterator[pa.Array], rows: int = 128) -> Iterator[pa.Array]:
+    """The same values in short arrays, so that a task never holds the results of a whole batch."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch[k:k + rows]
 
 
 def read_model(path: str) -> bytes:
@@ -384,8 +385,8 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
     @F.arrow_udf("ids binary, ends binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Model.parse(shared.value))
-        for batch in batches:
-            found = [row for few in _few(batch) for row in encoder.encode([t or "" for t in few.to_pylist()])]
+        for few in _few(batches):
+            found = encoder.encode([t or "" for t in few.to_pylist()])
             yield pa.StructArray.from_arrays([pa.array([a for a, _ in found], pa.binary()), pa.array([b for _, b in found], pa.binary())], ["ids", "ends"])
 
     (both,) = fresh(docs.columns, "encoded")
@@ -399,8 +400,8 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "piece_ids", into: str
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(Model.parse(shared.value))
-        for batch in batches:
-            yield pa.array([decoder.decode(x.as_py() or b"") for x in batch], pa.string())
+        for few in _few(batches):
+            yield pa.array([decoder.decode(x.as_py() or b"") for x in few], pa.string())
 
     return docs.withColumn(into, decode(docs[ids]))
 
