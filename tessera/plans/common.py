@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import work_path
-from tessera.sources import read_table
+from tessera.sources import read_table, staged
+
+__all__ = ["COMMENTS", "POSTS", "USERS", "VOTES", "load", "output_dir", "staged"]
 
 POSTS = "posts"
 USERS = "users"
@@ -21,15 +23,3 @@ def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder in the shared work area for one job's written output."""
     return work_path(spark, job)
-
-
-def staged(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared work area and read it back.
-
-    Iterative learners scan their input many times; reading a written table
-    replaces recomputing its whole lineage on every pass, and the files
-    survive the loss of any executor.
-    """
-    from tessera.sources import materialize
-
-    return materialize(df, output_dir(df.sparkSession, job))

@@ -3,6 +3,7 @@
 from tessera.sources.tables import read_table, table_path
 from tessera.sources.files import (
     materialize,
+    staged,
     write_csv,
     write_json_lines,
     write_parquet,
@@ -13,6 +14,7 @@ __all__ = [
     "read_table",
     "table_path",
     "materialize",
+    "staged",
     "write_csv",
     "write_json_lines",
     "write_parquet",

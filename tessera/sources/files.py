@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import work_path
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -41,6 +43,11 @@ def materialize(df: DataFrame, path: str, view: str | None = None) -> DataFrame:
     return out
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work area and return the re-read table."""
+    return materialize(df, work_path(df.sparkSession, name))
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True,
               single_file: bool = False) -> str:
     """Write delimited text as it is; ``single_file`` yields exactly one file at ``path``."""
