@@ -10,6 +10,7 @@ where that can be avoided.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -226,6 +227,19 @@ def date_dimension(start: Column, end: Column, spark_df: DataFrame) -> DataFrame
         (((F.dayofweek("date") + 5) % 7) + 1).alias("weekday"), day_type(F.col("date")).alias("day_type"))
 
 
+def time_of_day(trips: DataFrame, slots: Sequence[tuple[int, int, str]] = DAY_SLOTS) -> DataFrame:
+    """One row for each of the 1,440 minutes of the day, with its slot and the trips planned in it.
+
+    ``slots`` cover the day: first hour, hour after the last, and name.
+    """
+    minute = F.hour("planned_departure") * 60 + F.minute("planned_departure")
+    planned = trips.select("trip_id", minute.alias("m")).distinct().groupBy("m").agg(F.count(F.lit(1)).alias("n"))
+    slot = F.coalesce(*[F.when(F.col("hour").between(first, end - 1), name) for first, end, name in slots])
+    day = trips.sparkSession.range(24 * 60).select(F.col("id").cast("int").alias("m")).join(planned, "m", "left")
+    return day.select(F.floor(F.col("m") / 60).cast("int").alias("hour"), (F.col("m") % 60).alias("minute"), F.coalesce("n", F.lit(0)).alias("planned_trips")).select(
+        (F.col("hour") * 100 + F.col("minute")).alias("time_key"), "hour", "minute", slot.alias("time_slot"), "planned_trips")
+
+
 def trip_dates(trips: DataFrame) -> DataFrame:
     """Date dimension spanning the planned departures."""
     span = trips.agg(F.to_date(F.min("planned_departure")).alias("lo"), F.to_date(F.max("planned_departure")).alias("hi"))

@@ -22,8 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import fold_accents, hours_between, parse_tags, utc_timestamp, year_month
+from tessera.functions import hours_between, parse_tags, utc_timestamp, year_month
 from tessera.operators.ranking import row_numbers
+from tessera.sources import staged
 
 QUESTION = 1
 ANSWER = 2
@@ -533,6 +534,35 @@ def responsiveness(posts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("answers"), F.avg(hours_between("CreationDate", "asked")).alias("mean_hours"))
 
 
-def fold_text(c: Column | str) -> Column:
-    """Lower-case and accent-folded text, for comparisons in other engines."""
-    return F.lower(fold_accents(c))
+def questions_by_owner(posts: DataFrame) -> DataFrame:
+    """One row per owned question, keyed by owner, creation time and question id."""
+    stored = {"owner_user_id": "OwnerUserId", "creation_date": "CreationDate", "question_id": "Id", "title": "Title", "body": "Body",
+              "tags": "Tags", "score": "Score", "view_count": "ViewCount", "answer_count": "AnswerCount", "accepted_answer_id": "AcceptedAnswerId"}
+    owned = posts.where((F.col("PostTypeId") == QUESTION) & F.col("OwnerUserId").isNotNull() & F.col("CreationDate").isNotNull())
+    return owned.dropDuplicates(["Id"]).select(
+        *[F.col(c).alias(name) for name, c in stored.items()], F.year("CreationDate").alias("year"),
+        F.month("CreationDate").alias("month"), year_month("CreationDate").alias("year_month"))
+
+
+def retention_cohorts(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per sign-up month, how many of its users wrote something in each later month.
+
+    Months are counted as integers.  Activity is reduced to distinct (user,
+    month) pairs before it meets the users, so prolific accounts cost a few
+    rows.  Months without activity are kept, up to the last month with a
+    sign-up or activity.
+    """
+    month = lambda c: (F.year(c) * 12 + F.month(c) - 1)
+    joined = users.select(F.col("Id").alias("user_id"), month("CreationDate").alias("cohort"))
+    wrote = (posts.where(F.col("PostTypeId").isin(QUESTION, ANSWER)).select(F.col("OwnerUserId").alias("user_id"), month("CreationDate").alias("active"))
+             .unionByName(comments.select(F.col("UserId").alias("user_id"), month("CreationDate").alias("active"))).distinct())
+    active = wrote.join(joined, "user_id").groupBy("cohort", "active").agg(F.countDistinct("user_id").alias("active_users"))
+    sizes = joined.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # One row per month, so both sides of the last joins are small.
+    active, sizes = staged(active, "active_cohorts"), staged(sizes, "cohorts")
+    last = active.select(F.col("active").alias("m")).union(sizes.select("cohort")).agg(F.max("m")).first()[0]
+    months = sizes.withColumn("active", F.explode(F.sequence("cohort", F.lit(last).cast("int"))))
+    filled = months.join(active, ["cohort", "active"], "left").withColumn("active_users", F.coalesce("active_users", F.lit(0)))
+    label = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1)
+    return filled.select(label.alias("cohort_month"), (F.col("active") - F.col("cohort")).alias("month_number"), "cohort_size",
+                         "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention"))

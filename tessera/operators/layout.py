@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.files import _hadoop_fs
@@ -31,6 +31,27 @@ def write_clustered(df: DataFrame, path: str, partition_key: Sequence[str], clus
     return path
 
 
+def file_ranges(df: DataFrame, key: str) -> DataFrame:
+    """Smallest and largest ``key`` in each file of a table just read: ``(file, low, high)``."""
+    return df.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+
+
+def read_key(spark: SparkSession, path: str, ranges: DataFrame, key: str, value) -> DataFrame:
+    """Rows of a clustered table with ``key`` equal to ``value``, in stored order.
+
+    Only files whose range holds the value are opened; inside them the row
+    groups' statistics skip the rest.
+    """
+    files = [r.file for r in ranges.where(F.lit(value).between(F.col("low"), F.col("high"))).select("file").collect()]
+    stored = spark.read.schema(spark.read.parquet(path).schema).parquet(*files) if files else spark.read.parquet(path).limit(0)
+    return stored.where(F.col(key) == value)
+
+
+def files_for(size: int, target_mb: int = 128) -> int:
+    """Number of files of about ``target_mb`` for ``size`` bytes."""
+    return max(1, round(size / (target_mb * 1024 * 1024)))
+
+
 def folder_bytes(spark, path: str) -> int:
     """Total size in bytes of the files below ``path``."""
     fs, p = _hadoop_fs(spark, path)
@@ -70,7 +91,7 @@ def rewrite_layout(df: DataFrame, path: str, cluster_by: Sequence[str] = (), tar
     Z-order value of those columns, so each file covers a compact box of
     their values.  Rows are kept exactly, repeated rows included.
     """
-    n = max(1, round((input_bytes or 0) / (target_mb * 1024 * 1024))) if input_bytes else 1
+    n = files_for(input_bytes or 0, target_mb)
     if cluster_by:
         laid = df.withColumn("_z", z_value(df, cluster_by, bits))
         laid = laid.repartitionByRange(n, "_z", *cluster_by).sortWithinPartitions("_z", *cluster_by).drop("_z")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import bi
-from tessera.plans.common import load, output_dir
-from tessera.sources import write_parquet
+from tessera.plans.common import load, output_dir, staged
+from tessera.session import lasting_path
+from tessera.sources import materialize
 
 TRIPS = "trips"
 STOCK = "stock_snapshots"
@@ -137,13 +137,15 @@ FROM latest l JOIN changes c USING (component) GROUP BY 1, 2, 3, 4
 
 
 def component_scd4(spark: SparkSession, root: str) -> DataFrame:
-    """Type-4 component dimension: returns the current table; appends ABC-class history separately."""
+    """Type-4 component dimension: returns the current table.
+
+    New class changes are appended to one history table per source, which later
+    runs over the same source go on with.
+    """
     snaps = load(spark, root, STOCK)
-    out = output_dir(spark, "component_scd4")
-    history = bi.append_new_rows(bi.component_history(snaps), out + "/history", ("component", "changed_on"))
-    current = bi.component_current(snaps, history)
-    write_parquet(current, out + "/current")
-    return spark.read.parquet(out + "/current")
+    changes = staged(bi.component_history(snaps), "component_changes")
+    bi.append_new_rows(changes, lasting_path(spark, "component_history", root), ("component", "changed_on"))
+    return materialize(bi.component_current(snaps, changes), output_dir(spark, "component_current"))
 
 
 DATE_DIMENSION_SQL = """
@@ -165,6 +167,14 @@ def snowflake_trip_facts(spark: SparkSession, root: str) -> DataFrame:
     return bi.snowflake_trip_facts(load(spark, root, TRIPS))
 
 
-def history_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Read an ABC-class history table written by :func:`component_scd4`."""
-    return spark.read.parquet(path).select("component", "changed_on", F.col("abc_class"))
+TIME_OF_DAY_DIMENSION_SQL = """
+WITH n AS (SELECT hour(planned_departure) * 60 + minute(planned_departure) AS m, count(DISTINCT trip_id) AS n FROM trips GROUP BY 1)
+SELECT (m // 60 * 100 + m % 60)::INTEGER AS time_key, (m // 60)::INTEGER AS hour, (m % 60)::INTEGER AS minute,
+       CASE WHEN m < 360 THEN 'night' WHEN m < 720 THEN 'morning' WHEN m < 1080 THEN 'afternoon' ELSE 'evening' END AS time_slot, coalesce(n, 0) AS planned_trips
+FROM range(1440) t(m) LEFT JOIN n USING (m)
+"""
+
+
+def time_of_day_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes of the day with their time slot and the number of trips planned in them."""
+    return bi.time_of_day(load(spark, root, TRIPS, "trip_id", "planned_departure"))

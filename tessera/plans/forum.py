@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import forum as fo
+from tessera.operators.layout import file_ranges, files_for, folder_bytes, read_key, write_clustered
+from tessera.operators.merges import RANGE_WIDTH, latest_change, merge_into_ranges, store_in_ranges
 from tessera.operators.ranking import value_ranks
+from tessera.operators.repair import repair_posts, repair_report
 from tessera.plans.common import COMMENTS, POSTS, USERS, VOTES, load, output_dir, staged
-from tessera.sources import materialize, write_csv
+from tessera.sources import materialize, table_path, write_csv, write_parquet
+from tessera.sources.csv import POSTS_SCHEMA
 
 # Tags studied by the per-tag ranking job unless others are given.
 DEFAULT_STUDY_TAGS = ("python", "javascript", "java")
@@ -511,8 +515,6 @@ FROM posts WHERE PostTypeId = 2 AND ParentId IS NOT NULL AND Id IS NOT NULL AND
 
 def answers_by_question_table(spark: SparkSession, root: str) -> DataFrame:
     """Answers keyed by question, stored clustered by (parent_id, creation_date, answer_id)."""
-    from tessera.operators.layout import write_clustered
-
     table = fo.answers_by_question(load(spark, root, POSTS))
     path = output_dir(spark, "answers_by_question_table")
     write_clustered(table, path, ["parent_id"], ["creation_date", "answer_id"])
@@ -593,3 +595,89 @@ FROM (SELECT OwnerUserId, unnest(regexp_extract_all(lower(coalesce(Tags, '')), '
 def users_per_tag_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (tag, asker) rows: the per-tag asker lists without one unbounded array per tag."""
     return fo.users_per_tag_rows(load(spark, root, POSTS))
+
+
+_EDITED = ("PostTypeId", "ParentId", "OwnerUserId", "CreationDate", "Title", "Body", "Tags", "LastEditDate", "LastEditorUserId")
+
+POSTS_UPSERT_MERGE_SQL = f"""
+WITH p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY Id) = 1),
+e AS (SELECT * FROM post_edits QUALIFY row_number() OVER (PARTITION BY PostId ORDER BY LastEditDate DESC, edit_id DESC) = 1)
+SELECT coalesce(p.Id, e.PostId) AS Id, {", ".join(
+    f"CASE WHEN e.PostId IS NULL THEN p.{f.name} ELSE e.{f.name} END AS {f.name}" if f.name in _EDITED else f"p.{f.name}"
+    for f in POSTS_SCHEMA.fields[1:])}
+FROM p FULL JOIN e ON e.PostId = p.Id
+"""
+
+
+def posts_upsert_merge(spark: SparkSession, root: str, width: int = RANGE_WIDTH) -> DataFrame:
+    """Merge a batch of edited posts into the stored posts: the last edit of each post wins."""
+    posts = load(spark, root, POSTS)
+    path = store_in_ranges(posts.dropDuplicates(["Id"]), output_dir(spark, "posts_by_range"), "Id", width)
+    edits = latest_change(load(spark, root, "post_edits"), "PostId", ["LastEditDate", "edit_id"])
+    merged = merge_into_ranges(spark, path, edits.drop("edit_id").withColumnRenamed("PostId", "Id"), "Id", width)
+    return merged.select(*posts.columns)
+
+
+POSTS_REPAIR_SQL = f"""
+WITH p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY Id) = 1),
+a AS (SELECT p.Id, p.ParentId FROM p JOIN p q ON q.Id = p.ParentId AND q.PostTypeId = 1 WHERE p.PostTypeId = 2),
+n AS (SELECT ParentId, count(*)::INTEGER AS n FROM a GROUP BY 1)
+SELECT {", ".join(
+    {"AnswerCount": "CASE WHEN p.PostTypeId = 1 THEN coalesce(n.n, 0) ELSE p.AnswerCount END AS AnswerCount",
+     "AcceptedAnswerId": "CASE WHEN p.PostTypeId = 1 AND k.Id IS NULL THEN NULL ELSE p.AcceptedAnswerId END AS AcceptedAnswerId"}
+    .get(f.name, f"p.{f.name}") for f in POSTS_SCHEMA.fields)}
+FROM p LEFT JOIN n ON n.ParentId = p.Id LEFT JOIN a k ON k.Id = p.AcceptedAnswerId AND k.ParentId = p.Id
+WHERE p.PostTypeId <> 2 OR p.Id IN (SELECT Id FROM a)
+"""
+
+
+def posts_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Posts with true counters and valid accepted answers; orphan answers and a report are written beside them."""
+    out = output_dir(spark, "posts_repair")
+    checked = staged(repair_posts(load(spark, root, POSTS)), "posts_checked")
+    flags = ("orphan", "recounted", "unaccepted")
+    write_parquet(checked.where("orphan").drop(*flags), out + "/orphan_answers")
+    write_csv(repair_report(checked), out + "/report")
+    return materialize(checked.where("not orphan").drop(*flags), out + "/posts")
+
+
+QUESTIONS_BY_OWNER_TABLE_SQL = """
+SELECT DISTINCT OwnerUserId AS owner_user_id, CreationDate AS creation_date, Id AS question_id, Title AS title, Body AS body, Tags AS tags,
+       Score AS score, ViewCount AS view_count, AnswerCount AS answer_count, AcceptedAnswerId AS accepted_answer_id,
+       year(CreationDate)::INTEGER AS year, month(CreationDate)::INTEGER AS month, strftime(CreationDate, '%Y-%m') AS year_month
+FROM posts WHERE PostTypeId = 1 AND OwnerUserId IS NOT NULL
+"""
+
+
+def questions_by_owner_table(spark: SparkSession, root: str) -> DataFrame:
+    """Questions stored by owner and creation time, with the key range of each file for lookups."""
+    out = output_dir(spark, "questions_by_owner")
+    write_clustered(fo.questions_by_owner(load(spark, root, POSTS)), out + "/table", ["owner_user_id"], ["creation_date", "question_id"],
+                    files_for(folder_bytes(spark, table_path(root, POSTS))))
+    table = spark.read.parquet(out + "/table")
+    write_parquet(file_ranges(table, "owner_user_id"), out + "/ranges")
+    return table
+
+
+def questions_of_owner(spark: SparkSession, folder: str, owner: int) -> DataFrame:
+    """One owner's questions, oldest first, from a ``folder`` that :func:`questions_by_owner_table` wrote."""
+    return read_key(spark, folder + "/table", spark.read.parquet(folder + "/ranges"), "owner_user_id", owner).orderBy("creation_date", "question_id")
+
+
+USER_RETENTION_COHORTS_SQL = """
+WITH u AS (SELECT Id, year(CreationDate) * 12 + month(CreationDate) - 1 AS c FROM users),
+w AS (SELECT DISTINCT u.Id, u.c, m FROM u JOIN (
+        SELECT OwnerUserId AS who, year(CreationDate) * 12 + month(CreationDate) - 1 AS m FROM posts WHERE PostTypeId IN (1, 2)
+        UNION ALL SELECT UserId, year(CreationDate) * 12 + month(CreationDate) - 1 FROM comments) ON who = u.Id),
+months AS (SELECT c, n, unnest(range(c, (SELECT greatest(max(c), (SELECT max(m) FROM w)) FROM u) + 1)) AS m
+           FROM (SELECT c, count(*) AS n FROM u GROUP BY c))
+SELECT printf('%04d-%02d', (months.c // 12)::INTEGER, (months.c % 12 + 1)::INTEGER) AS cohort_month, (months.m - months.c)::INTEGER AS month_number,
+       any_value(n) AS cohort_size, count(w.Id) AS active_users, count(w.Id) / any_value(n) AS retention
+FROM months LEFT JOIN w ON w.c = months.c AND w.m = months.m GROUP BY months.c, months.m
+"""
+
+
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Per sign-up month, how many of its users are still writing in each later month."""
+    return fo.retention_cohorts(load(spark, root, USERS, "Id", "CreationDate"), load(spark, root, POSTS, "PostTypeId", "OwnerUserId", "CreationDate"),
+                                load(spark, root, COMMENTS, "UserId", "CreationDate"))

@@ -7,7 +7,6 @@ on a real cluster, so written tables survive the loss of any executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,18 +78,8 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/tessera/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def makedirs(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
+def lasting_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a table that every run over ``source`` adds to."""
+    ensure_checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return f"{base.rstrip('/')}/tessera/lasting/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex}"

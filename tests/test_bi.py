@@ -22,6 +22,7 @@ CASES = [
     (plan.trips_with_line_version, plan.TRIPS_WITH_LINE_VERSION_SQL),
     (plan.component_scd4, plan.COMPONENT_SCD4_SQL),
     (plan.date_dimension, plan.DATE_DIMENSION_SQL),
+    (plan.time_of_day_dimension, plan.TIME_OF_DAY_DIMENSION_SQL),
 ]
 
 
@@ -69,3 +70,14 @@ def test_history_append_adds_only_new_changes(spark, odd):
     first = ops.append_new_rows(hist, path, ("component", "changed_on")).count()
     again = ops.append_new_rows(hist, path, ("component", "changed_on")).count()
     assert first == again == hist.count()
+
+
+def test_component_history_lasts_over_runs(spark, odd):
+    from tessera.session import lasting_path
+
+    plan.component_scd4(spark, odd)
+    stored = spark.read.parquet(lasting_path(spark, "component_history", odd))
+    first = sorted(map(tuple, stored.collect()))
+    plan.component_scd4(spark, odd)
+    again = spark.read.parquet(lasting_path(spark, "component_history", odd))
+    assert sorted(map(tuple, again.collect())) == first == sorted(map(tuple, ops.component_history(spark.read.parquet(f"{odd}/stock_snapshots.parquet")).collect()))

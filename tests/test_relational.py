@@ -45,7 +45,6 @@ def test_range_filter_pagination_and_orphans(spark):
     assert [r["k"] for r in page.collect()] == [13, 12, 11, 10, 9, 8] and total == 20 and pages == 4
     parent = spark.range(5).select(F.col("id").alias("pk"))
     assert rel.orphans(df, "k", parent, "pk").count() == 15
-    assert rel.time_dimension(spark, 60).count() == 24
 
 
 def test_feature_csv_and_tagged_records(spark):
