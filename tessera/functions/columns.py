@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import html
+import re
 import unicodedata
 from collections.abc import Iterable
+from html.entities import html5
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,16 +20,8 @@ UNACCENTED = "".join(_BASES[c] for c in ACCENTED)
 # Diacritics written as characters of their own, after the letter.
 COMBINING = "".join(map(chr, range(0x300, 0x370)))
 
-# HTML character references decoded by decode_entities, as (entity, text).
-HTML_ENTITIES = [
-    ("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-    ("&apos;", "'"), ("&aacute;", "á"), ("&eacute;", "é"), ("&iacute;", "í"),
-    ("&oacute;", "ó"), ("&uacute;", "ú"), ("&ntilde;", "ñ"), ("&Aacute;", "Á"),
-    ("&Eacute;", "É"), ("&Iacute;", "Í"), ("&Oacute;", "Ó"), ("&Uacute;", "Ú"),
-    ("&Ntilde;", "Ñ"), ("&uuml;", "ü"), ("&iexcl;", "¡"), ("&iquest;", "¿"),
-    ("&laquo;", "«"), ("&raquo;", "»"), ("&ndash;", "–"), ("&mdash;", "—"),
-    ("&hellip;", "…"), ("&euro;", "€"), ("&amp;", "&"),
-]
+# Character references as pages write them: decimal, hexadecimal or by name.
+_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);")
 
 
 def _col(c: Column | str) -> Column:
@@ -123,29 +119,15 @@ def normalize_whitespace(c: Column | str) -> Column:
 
 
 def decode_entities(c: Column | str) -> Column:
-    """Decode numeric and common named HTML character references."""
-    out = _col(c)
-    for entity, text in HTML_ENTITIES:
-        if entity != "&amp;":
-            out = F.replace(out, F.lit(entity), F.lit(text))
-    out = _decode_numeric_entities(out)
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
-
-
-def _decode_numeric_entities(c: Column) -> Column:
-    # &#NNN; and &#xHH; references are rare; split on them and map each piece.
-    pieces = F.split(c, "(?=&#)")
-
-    def one(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^&#([0-9]{1,7});", 1)
-        hexa = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,6});", 1)
-        code = F.when(dec != "", dec.try_cast("int")).when(
-            hexa != "", F.conv(hexa, 16, 10).try_cast("int"))
-        rest = F.regexp_replace(p, r"^&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});", "")
-        return F.when(code.isNotNull() & (code > 0) & (code < 0x110000),
-                      F.concat(F.chr(code), rest)).otherwise(p)
-
-    return F.when(c.contains("&#"), F.array_join(F.transform(pieces, one), "")).otherwise(c)
+    """Decode HTML character references, each once; unknown names stay as written."""
+    @F.pandas_udf("string")
+    def decode(texts: pd.Series) -> pd.Series:
+        # The standard names number over two thousand, so the parser's own table is used.
+        known = lambda m: html.unescape(m[0]) if m[0][1] == "#" or m[0][1:] in html5 else m[0]
+        return texts.map(lambda t: _REFERENCE.sub(known, t), na_action="ignore")
+
+    c = _col(c)
+    return F.when(c.contains("&"), decode(c)).otherwise(c)
 
 
 def strip_html(c: Column | str) -> Column:

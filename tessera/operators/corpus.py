@@ -124,21 +124,18 @@ def bm25_transform(counts: DataFrame, stats: Bm25Stats, k: float = 1.2, b: float
     """BM25 weight per (doc, term) with statistics from :func:`fit_bm25`.
 
     ``(k + 1) tf / (tf + k (1 - b + b dl / avdl))``, times the smoothed idf,
-    then each document scaled to unit length.  Terms unseen at fit time get
-    no idf and are dropped.  Document length and norm are window sums over
-    one document's terms (a bounded group), so no extra join is needed.
+    then each document scaled to unit length.  Terms unseen at fit time are
+    dropped first, so they count neither in a document's length nor in its
+    norm.  Both are window sums over one document's terms (a bounded group).
     """
-    per_doc = Window.partitionBy("doc_id")
+    known = counts.join(stats.df.select("term", smooth_idf(stats.n_docs).alias("_idf")), "term")
     tf = F.col("count").cast("double")
     if sublinear_tf:
         tf = F.lit(1.0) + F.log(tf)
     avdl = stats.avdl if stats.avdl > 0 else 1.0
-    dl = F.sum("count").over(per_doc)
+    dl = F.sum("count").over(Window.partitionBy("doc_id"))
     sat = (F.lit(k + 1.0) * tf) / (tf + F.lit(k) * (F.lit(1.0 - b) + F.lit(b) * dl / F.lit(avdl)))
-    w = counts.select("doc_id", "term", sat.alias("weight"))
-    if use_idf:
-        idf = stats.df.select("term", smooth_idf(stats.n_docs).alias("_idf"))
-        w = w.join(idf, "term").select("doc_id", "term", (F.col("weight") * F.col("_idf")).alias("weight"))
+    w = known.select("doc_id", "term", (sat * F.col("_idf") if use_idf else sat).alias("weight"))
     return _l2_normalize(w) if norm == "l2" else w
 
 

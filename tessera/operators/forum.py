@@ -143,7 +143,7 @@ def user_year_activity(posts: DataFrame, users: DataFrame, comments: DataFrame)
         F.sum("answers").cast("bigint").alias("total_answers"),
         F.sum("comments").cast("bigint").alias("total_comments"),
         F.max("answers").cast("bigint").alias("max_answers"))
-    mean = F.round(F.col("total_answers").cast("decimal(38,0)") / F.col("questions").cast("decimal(38,0)"), 2)
+    mean = F.round(F.col("total_answers").cast("decimal(20,0)") / F.col("questions").cast("decimal(20,0)"), 2)
     return g.select("display_name", "year", "questions", "total_answers", "total_comments",
                     mean.cast("double").alias("mean_answers"), "max_answers")
 

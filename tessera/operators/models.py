@@ -38,42 +38,24 @@ def normal_sf(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b) (continued fraction)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1.0 - x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+    """Regularised incomplete beta function I_x(a, b).
+
+    The integral of t^(a-1) (1-t)^(b-1) is x^a (1-x)^b / a times a series of
+    positive terms, which is short where x lies below the mean of the
+    distribution; above it, the complement is summed.
+    """
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > (a + 1.0) / (a + b + 2.0):
+        return 1.0 - betainc(b, a, 1.0 - x)
+    n, term, total = 0, 1.0, 1.0
+    while term > total * 1e-17:
+        term *= x * (a + b + n) / (a + 1.0 + n)
+        total += term
+        n += 1
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) * total / a
 
 
 def t_two_sided_p(t: float, dof: float) -> float:
@@ -185,7 +167,7 @@ def ridge_beta(s: Standardized, alpha: float) -> np.ndarray:
 
 def lasso_beta(s: Standardized, alpha: float, tol: float = 1e-12, max_iter: int = 100_000,
                start: np.ndarray | None = None) -> np.ndarray:
-    """Minimiser of (1/n) ||y - ybar - Z b||^2 + alpha ||b||_1 by covariance coordinate descent."""
+    """Minimiser of ||y - ybar - Z b||^2 / (2n) + alpha ||b||_1 by covariance coordinate descent."""
     g = s.zz / s.n
     c = s.zy / s.n
     b = np.zeros_like(c) if start is None else start.copy()
@@ -195,7 +177,7 @@ def lasso_beta(s: Standardized, alpha: float, tol: float = 1e-12, max_iter: int
             if g[j, j] <= 0:
                 continue
             rho = c[j] - g[j] @ b + g[j, j] * b[j]
-            new = np.sign(rho) * max(abs(rho) - alpha / 2.0, 0.0) / g[j, j]
+            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / g[j, j]
             biggest = max(biggest, abs(new - b[j]))
             b[j] = new
         if biggest < tol:

@@ -93,20 +93,21 @@ def box_stats(df: DataFrame, feature: str, group: str) -> DataFrame:
 
 
 def correlations(df: DataFrame, cols: Sequence[str], target: str | None = None) -> DataFrame:
-    """Pearson r for every ordered pair of ``cols`` in one pass.
+    """Pearson r for every ordered pair of ``cols``: 1 for a column with itself, null with a constant one.
 
     With ``target``, predictors (columns other than the target) are ranked
-    by |r| with it, ties by name.
+    by |r| with it, ties by name; those without r have no rank.
     """
-    pairs = list(itertools.combinations(cols, 2))
+    varies = df.agg(*[(F.min(c) < F.max(c)).alias(c) for c in cols]).first()
+    pairs = list(itertools.combinations([c for c in cols if varies[c]], 2))
     row = df.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{i}") for i, (a, b) in
-                   enumerate(pairs)]).first()
-    r = {c: {c: 1.0} for c in cols}
+                   enumerate(pairs)]).first() if pairs else None
+    r = {c: {**dict.fromkeys(cols), c: 1.0} for c in cols}
     for i, (a, b) in enumerate(pairs):
         r[a][b] = r[b][a] = row[f"{i}"]
     ranks: dict[str, int] = {}
     if target:
-        preds = sorted((c for c in cols if c != target), key=lambda c: (-abs(r[c][target] or 0.0), c))
+        preds = sorted((c for c in cols if c != target and r[c][target] is not None), key=lambda c: (-abs(r[c][target]), c))
         ranks = {c: i + 1 for i, c in enumerate(preds)}
     rows = [(a, b, r[a][b], ranks.get(a) if b == target else None) for a in cols for b in cols]
     return df.sparkSession.createDataFrame(rows, "a string, b string, r double, rank_to_target int")

@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources import staged
+
 _BLOCK = "_block"
 _COUNT = "_block_rows"
 _OFFSET = "_block_offset"
@@ -66,6 +68,23 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[tuple[str, boo
         _BLOCK, _OFFSET, "_local")
 
 
+def sorted_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str = "position") -> DataFrame:
+    """``row_number()`` within ``by`` ordered by ``order``, for groups of any size.
+
+    The whole table is range-sorted by group and order and written.  A row's
+    position is its place in the table less that of its group's first row; the
+    places come from the row counts of the sorted pieces, one number each.
+    """
+    placed = df.orderBy(*by, *order).withColumn("_id", F.monotonically_increasing_id())
+    placed = staged(placed.withColumn("_piece", F.shiftright("_id", 33)), "sorted")
+    ahead = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = placed.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n")).select("_piece", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_id") - F.shiftleft(F.col("_piece"), 33)
+    placed = placed.join(F.broadcast(pieces), "_piece").withColumn("_place", place).drop("_id", "_piece", "_before")
+    first = placed.groupBy(*by).agg(F.min("_place").alias("_first"))
+    return placed.join(first, list(by)).withColumn(out, F.col("_place") - F.col("_first") + 1).drop("_place", "_first")
+
+
 def _value_buckets(df: DataFrame, value: str, buckets: int, relative_error: float) -> DataFrame:
     """Add ``_block``: the range of ``value`` among approximate-quantile cut points."""
     probs = [i / buckets for i in range(1, buckets)]

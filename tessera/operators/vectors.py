@@ -47,34 +47,52 @@ def _blocks(n: int, rows_per_block: int) -> int:
     return max(1, math.ceil(n / rows_per_block))
 
 
-def knn(docs: DataFrame, queries: DataFrame, k: int = 5, doc_key: str = "doc_id", query_key: str = "query_id",
-        vec: str = "vector", exclude_self: bool = False, rows_per_block: int = BLOCK_ROWS) -> DataFrame:
-    """Exact ``k`` nearest documents per query by cosine similarity.
-
-    Returns ``(query_id, rank, doc_id, cosine)``; ties go to the smaller
-    document key.  ``exclude_self`` drops a document whose key equals the
-    query key.  Both tables are hashed into blocks; every (query block,
-    document block) pair is one group of bounded size.
-    """
-    d = usable(docs, vec).select(F.col(doc_key).cast("string").alias("_d"), F.col(vec).alias("_v"))
-    q = usable(queries, vec).select(F.col(query_key).cast("string").alias("_q"), F.col(vec).alias("_v"))
+def _grid(docs: DataFrame, queries: DataFrame, doc_key: str, query_key: str, vec: str, dated: bool, rows_per_block: int, *keep: str):
+    """Queries and documents in blocks, every pair of blocks grouped together."""
+    days = lambda c: F.unix_date(c).cast("double") if dated else F.lit(None).cast("double")
+    d = usable(docs, vec).select(F.col(doc_key).cast("string").alias("_d"), F.col(vec).alias("_v"), days("date").alias("_at"))
+    q = usable(queries, vec).select(F.col(query_key).cast("string").alias("_q"), F.col(vec).alias("_v"),
+                                    days("date_from").alias("_from"), days("date_to").alias("_to"), *keep)
     nd = _blocks(d.count(), rows_per_block)
     nq = _blocks(q.count(), rows_per_block)
     d = d.withColumn("_db", F.pmod(F.xxhash64("_d"), F.lit(nd))).withColumn(
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1))))
     q = q.withColumn("_qb", F.pmod(F.xxhash64("_q"), F.lit(nq))).withColumn(
         "_db", F.explode(F.sequence(F.lit(0), F.lit(nd - 1))))
+    return q.groupBy("_qb", "_db").cogroup(d.groupBy("_qb", "_db"))
 
+
+def _cosines(qp: pd.DataFrame, dp: pd.DataFrame) -> np.ndarray:
+    """Cosine of each query with each document in double precision; -inf outside the query's dates."""
+    qm = np.vstack(qp["_v"].map(lambda v: np.asarray(v, dtype=np.float64)).to_list())
+    dm = np.vstack(dp["_v"].map(lambda v: np.asarray(v, dtype=np.float64)).to_list())
+    qm /= np.linalg.norm(qm, axis=1, keepdims=True)
+    dm /= np.linalg.norm(dm, axis=1, keepdims=True)
+    sims = qm @ dm.T
+    at = dp["_at"].to_numpy(np.float64)[None, :]
+    low, high = qp["_from"].to_numpy(np.float64)[:, None], qp["_to"].to_numpy(np.float64)[:, None]
+    # A comparison with a missing date is false.
+    sims[~((np.isnan(low) | (at >= low)) & (np.isnan(high) | (at <= high)))] = -np.inf
+    return sims
+
+
+def knn(docs: DataFrame, queries: DataFrame, k: int = 5, doc_key: str = "doc_id", query_key: str = "query_id",
+        vec: str = "vector", exclude_self: bool = False, rows_per_block: int = BLOCK_ROWS, dated: bool = False) -> DataFrame:
+    """Exact ``k`` nearest documents per query by cosine similarity.
+
+    Returns ``(query_id, rank, doc_id, cosine)``; ties go to the smaller
+    document key.  ``exclude_self`` drops a document whose key equals the
+    query key.  With ``dated``, only documents whose ``date`` lies between the
+    query's ``date_from`` and ``date_to`` (null: open) take part.  Both tables
+    are hashed into blocks; every (query block, document block) pair is one
+    group of bounded size.
+    """
     def score_block(qp: pd.DataFrame, dp: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"_q": pd.Series([], dtype=str), "_d": pd.Series([], dtype=str),
                               "cosine": pd.Series([], dtype=float)})
         if qp.empty or dp.empty:
             return empty
-        qm = np.vstack(qp["_v"].map(lambda v: np.asarray(v, dtype=np.float64)).to_list())
-        dm = np.vstack(dp["_v"].map(lambda v: np.asarray(v, dtype=np.float64)).to_list())
-        qm /= np.linalg.norm(qm, axis=1, keepdims=True)
-        dm /= np.linalg.norm(dm, axis=1, keepdims=True)
-        sims = qm @ dm.T
+        sims = _cosines(qp, dp)
         dkeys = dp["_d"].to_numpy()
         qkeys = qp["_q"].to_numpy()
         order_keys = np.argsort(dkeys, kind="stable")
@@ -96,13 +114,26 @@ def knn(docs: DataFrame, queries: DataFrame, k: int = 5, doc_key: str = "doc_id"
             return empty
         return pd.DataFrame({"_q": out_q, "_d": out_d, "cosine": out_s})
 
-    partial = q.groupBy("_qb", "_db").cogroup(d.groupBy("_qb", "_db")).applyInPandas(
+    partial = _grid(docs, queries, doc_key, query_key, vec, dated, rows_per_block).applyInPandas(
         score_block, "_q string, _d string, cosine double")
     w = Window.partitionBy("_q").orderBy(F.desc("cosine"), F.asc("_d"))
     top = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select(F.col("_q").alias(query_key), F.col("rank").cast("int"), F.col("_d").alias(doc_key), "cosine")
 
 
+def count_nearer(docs: DataFrame, queries: DataFrame, least: str, margin: float = 1e-9, doc_key: str = "doc_id",
+                 query_key: str = "query_id", vec: str = "vector", rows_per_block: int = BLOCK_ROWS) -> DataFrame:
+    """Per query, how many documents in its dates have a cosine more than ``margin`` above column ``least``: ``(query_id, nearer)``."""
+    def count_block(qp: pd.DataFrame, dp: pd.DataFrame) -> pd.DataFrame:
+        if qp.empty or dp.empty:
+            return pd.DataFrame({"_q": pd.Series([], dtype=str), "nearer": pd.Series([], dtype=int)})
+        above = _cosines(qp, dp) > qp[least].to_numpy()[:, None] + margin
+        return pd.DataFrame({"_q": qp["_q"], "nearer": above.sum(axis=1)})
+
+    counts = _grid(docs, queries, doc_key, query_key, vec, True, rows_per_block, least).applyInPandas(count_block, "_q string, nearer long")
+    return counts.groupBy(F.col("_q").alias(query_key)).agg(F.sum("nearer").alias("nearer"))
+
+
 def _unit(vec: str) -> Column:
     n = norm(F.col(vec))
     return F.transform(F.col(vec), lambda x: x.cast("double") / n)
@@ -146,17 +177,6 @@ def knn_approx(docs: DataFrame, queries: DataFrame, k: int = 50, candidates: int
     return top.select(F.col("_q").alias(query_key), F.col("rank").cast("int"), F.col("_d").alias(doc_key), "cosine")
 
 
-def nearest_to_vector(docs: DataFrame, vector: Sequence[float], k: int = 50, vec: str = "vector",
-                      doc_key: str = "doc_id") -> DataFrame:
-    """The ``k`` documents most similar to one vector: ``(doc_id, cosine)``."""
-    qv = np.asarray(vector, dtype=np.float64)
-    qv = qv / (np.linalg.norm(qv) or 1.0)
-    lit = F.array(*[F.lit(float(x)) for x in qv])
-    d = usable(docs, vec)
-    scored = d.select(F.col(doc_key), (dot(F.col(vec), lit) / norm(F.col(vec))).alias("cosine"))
-    return scored.orderBy(F.desc("cosine"), F.asc(doc_key)).limit(k)
-
-
 class HashingEncoder:
     """Deterministic bag-of-words encoder: signed feature hashing to ``dim`` unit vectors.
 

@@ -1,7 +1,7 @@
 """Ready-made news and web jobs: extraction, corpus weights, search and vectors.
 
 Extraction jobs read ``crawled_pages``; corpus, search and vector jobs read
-``articles``.  Search jobs build their index from the whole corpus and run
+``articles``.  Search jobs share one stored index of the whole corpus and run
 the query texts below unless others are given.
 """
 
@@ -17,7 +17,9 @@ from tessera.operators import search as so
 from tessera.operators import vectors as vo
 from tessera.operators import web
 from tessera.plans.common import load, output_dir, staged
-from tessera.sources import materialize, write_json_lines, write_parquet
+from tessera.session import lasting_path
+from tessera.sources import materialize, table_path, write_csv, write_json_lines
+from tessera.sources.files import files_version, move_path, path_exists
 
 
 _CORPUS_CTE = r"""
@@ -173,115 +175,105 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return co.word_count(load(spark, root, ARTICLES, "content"))
 
 
-def index(spark: SparkSession, root: str, terms: DataFrame | None = None) -> tuple[DataFrame, so.Index]:
-    """The corpus and its index; with ``terms`` (a query's analysed terms) postings cover only those."""
-    c = corpus(spark, root)
-    listed = None if terms is None else [r["term"] for r in terms.select("term").distinct().collect()]
-    return c, so.build_index(c, terms=listed)
+def index(spark: SparkSession, root: str) -> so.Index:
+    """The search index of the corpus below ``root``.
+
+    It is written when a search first needs it, and again when the files of
+    ``articles`` have changed; all other searches read the stored tables.
+    """
+    articles = table_path(root, ARTICLES)
+    path = lasting_path(spark, "search_index", articles + files_version(spark, articles))
+    if not path_exists(spark, path):
+        built = output_dir(spark, "search_index")
+        so.store_index(so.build_index(corpus(spark, root, vectors=True)), built)
+        # Moved when it is whole; if another job was faster, its index serves as well.
+        move_path(spark, built, path)
+    return so.read_index(spark, path)
+
+
+def _query(spark: SparkSession, root: str, text: str) -> tuple[DataFrame, list[str], so.Index]:
+    """Analysed terms of one query text, as a table and a list, and the index of these terms."""
+    qterms = so.query_terms(spark, [("q", text)])
+    terms = [r["term"] for r in qterms.select("term").distinct().collect()]
+    return qterms, terms, index(spark, root).only(terms)
 
 
 def build_postings(spark: SparkSession, root: str) -> DataFrame:
     """Positional postings; field lengths and per-field statistics are written beside them."""
-    _, ix = index(spark, root)
-    out = output_dir(spark, "postings")
-    postings = ix.postings.repartitionByRange("term", "field", "doc_id").sortWithinPartitions("term", "field", "doc_id")
-    write_parquet(postings, out + "/postings")
-    write_parquet(ix.lengths, out + "/lengths")
-    write_parquet(ix.stats, out + "/stats")
-    return spark.read.parquet(out + "/postings").select("field", "term", "doc_id", "tf", "positions")
+    ix = so.store_index(so.build_index(corpus(spark, root)), output_dir(spark, "postings"))
+    return ix.postings.select("field", "term", "doc_id", "tf", "positions")
 
 
 def lexical_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, operator: str = "or") -> DataFrame:
     """BM25 ranking of documents for a text query, title boosted twice."""
-    qterms = so.query_terms(spark, [("q", query)])
-    _, ix = index(spark, root, qterms)
+    qterms, _, ix = _query(spark, root, query)
     return so.match(ix, qterms, operator).select("doc_id", "score")
 
 
 def phrase_search(spark: SparkSession, root: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:
     """Documents and fields containing the phrase as consecutive terms."""
-    pterms = so.query_terms(spark, [("q", phrase)])
-    _, ix = index(spark, root, pterms)
+    pterms, _, ix = _query(spark, root, phrase)
     return so.match_phrase(ix, pterms).select("doc_id", "field", "occurrences")
 
 
 def bool_search(spark: SparkSession, root: str) -> DataFrame:
     """Documents meeting must, should and must-not clauses inside a date range."""
-    c, ix = index(spark, root)
-    return so.bool_search(ix, c, spark, DEFAULT_MUST, DEFAULT_SHOULD, DEFAULT_MUST_NOT,
+    _, _, ix = _query(spark, root, " ".join(DEFAULT_MUST + DEFAULT_SHOULD + DEFAULT_MUST_NOT))
+    return so.bool_search(ix, spark, DEFAULT_MUST, DEFAULT_SHOULD, DEFAULT_MUST_NOT,
                           date_from=DEFAULT_DATE_RANGE[0], date_to=DEFAULT_DATE_RANGE[1])
 
 
 def wildcard_search(spark: SparkSession, root: str, pattern: str = DEFAULT_WILDCARD) -> DataFrame:
     """Documents with a term matching a wildcard pattern."""
-    _, ix = index(spark, root)
-    return so.match_wildcard(ix, pattern)
+    return so.match_wildcard(index(spark, root), pattern)
 
 
 def fuzzy_search(spark: SparkSession, root: str, text: str = DEFAULT_FUZZY) -> DataFrame:
     """Documents containing a term within the automatic edit distance of a query term."""
-    _, ix = index(spark, root)
-    return so.match_fuzzy(ix, so.query_terms(spark, [("q", text)])).select(
+    return so.match_fuzzy(index(spark, root), so.query_terms(spark, [("q", text)])).select(
         "doc_id", "query_term", "matched_term", "distance")
 
 
 def spelling_suggestions(spark: SparkSession, root: str, text: str = DEFAULT_FUZZY) -> DataFrame:
     """Per query term, more frequent corpus terms within two edits."""
-    _, ix = index(spark, root)
-    return so.suggest(ix, so.query_terms(spark, [("q", text)])).select("query_term", "suggestion", "distance", "df")
+    return so.suggest(index(spark, root), so.query_terms(spark, [("q", text)])).select(
+        "query_term", "suggestion", "distance", "df")
 
 
 def search_highlight(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """Every hit of the query with its marked title and up to three marked content fragments."""
-    qterms = so.query_terms(spark, [("q", query)])
-    c, ix = index(spark, root, qterms)
-    hits = so.match(ix, qterms).select("doc_id", "score").join(c.select("doc_id", "title", "content"), "doc_id")
-    terms = [r["term"] for r in qterms.select("term").distinct().collect()]
+    qterms, terms, ix = _query(spark, root, query)
+    hits = so.match(ix, qterms).select("doc_id", "score").join(ix.documents.select("doc_id", "title", "content"), "doc_id")
     return so.highlight(hits, terms).select("doc_id", "score", "title_highlight", "fragments")
 
 
 def news_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, page: int = 1, size: int = 10,
                 sort: str = "date") -> DataFrame:
-    """One page of the full search: dates, sort, highlight, fuzzy re-rank and suggestions.
-
-    The corpus, its vocabulary (document frequencies, no positions) and the
-    postings of the query terms and their fuzzy neighbours are written once
-    to the work area, since the search reads them several times.
-    """
-    c = staged(corpus(spark, root).select("doc_id", "url", "title", "content", "date"), "news_corpus")
-    vocab = staged(so.vocabulary(c), "news_vocabulary")
-    qterms = so.query_terms(spark, [("q", query)])
-    near = so.near_terms(vocab.select("term").distinct(), qterms, so.auto_fuzziness(F.length("query_term")))
-    # Query terms and their near vocabulary terms: bounded by the query.
-    terms = sorted({r["term"] for r in qterms.select("term").collect()} |
-                   {r["candidate"] for r in near.select("candidate").distinct().collect()})
-    ix = so.build_index(c, terms=terms)
-    ix = so.Index(postings=staged(ix.postings, "news_postings"), lengths=staged(ix.lengths, "news_lengths"),
-                  stats=ix.stats)
-    return so.news_search(c, ix, spark, query, DEFAULT_DATE_RANGE[0], DEFAULT_DATE_RANGE[1], page, size, sort,
-                          vocab=vocab)
+    """One page of the full search: dates, sort, highlight, fuzzy re-rank and suggestions."""
+    return so.news_search(index(spark, root), spark, query, DEFAULT_DATE_RANGE[0], DEFAULT_DATE_RANGE[1], page, size, sort)
 
 
 def _vector_docs(spark: SparkSession, root: str) -> DataFrame:
-    """Corpus vectors, written once: searches count them and cluster them in several passes."""
-    docs = corpus(spark, root, vectors=True).select("doc_id", "date", F.col("content_embedding").alias("vector"),
-                                                    F.col("title_embedding").alias("title_vector"))
-    return staged(docs, "corpus_vectors")
+    """Title vectors of the corpus, written once: searches count them and cluster them in several passes."""
+    docs = corpus(spark, root, vectors=True).select("doc_id", "date", F.col("title_embedding").alias("vector"))
+    return staged(vo.usable(docs, "vector"), "corpus_vectors")
+
 
+def knn_search(spark: SparkSession, root: str, k: int = 5, queries: DataFrame | None = None) -> DataFrame:
+    """Exact k nearest articles by title vector for each row of ``queries`` (query_id, vector).
 
-def knn_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Exact k nearest articles by content vector, for every article's title vector as query."""
+    Without ``queries``, every article is looked up by its own vector.
+    """
     docs = _vector_docs(spark, root)
-    queries = docs.select(F.col("doc_id").alias("query_id"), F.col("title_vector").alias("vector"))
-    hits = vo.knn(docs, queries, k)
+    hits = vo.knn(docs, docs.withColumnRenamed("doc_id", "query_id") if queries is None else queries, k)
     return hits.select("query_id", "rank", "doc_id", (F.col("cosine") + 1.0).alias("score"))
 
 
 def approx_knn_search(spark: SparkSession, root: str, k: int = 50, date_from: str | None = None,
-                      date_to: str | None = None) -> DataFrame:
-    """Approximate 50 nearest articles per title-vector query, optionally within a date range."""
+                      date_to: str | None = None, queries: DataFrame | None = None) -> DataFrame:
+    """Approximate 50 nearest articles by title vector, optionally within a date range."""
     docs = _vector_docs(spark, root)
-    queries = docs.select(F.col("doc_id").alias("query_id"), F.col("title_vector").alias("vector"))
+    queries = docs.withColumnRenamed("doc_id", "query_id") if queries is None else queries
     if date_from:
         docs = docs.where(F.col("date") >= F.lit(date_from).cast("date"))
     if date_to:
@@ -290,35 +282,22 @@ def approx_knn_search(spark: SparkSession, root: str, k: int = 50, date_from: st
     return hits.select("query_id", "rank", "doc_id", (F.col("cosine") + 1.0).alias("score"))
 
 
-def hybrid_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 50,
-                  lexical_weight: float = 0.7, vector_weight: float = 0.3,
-                  query_vector: Sequence[float] | None = None) -> DataFrame:
-    """Weighted sum of lexical and vector scores over the union of both hit lists.
+def hybrid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Answer all readers' searches by their words, vectors and dates in one plan."""
+    return so.hybrid_search(index(spark, root), load(spark, root, "search_queries"))
+
+
+def search_mode_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Where keyword, vector and hybrid search rank the article that a reader was after.
 
-    Without ``query_vector`` the query vector is the normalised mean content
-    vector of the ten best lexical hits.
+    A summary per mode (share of targets among the first ten, mean reciprocal
+    rank) is written as a report.
     """
-    qterms = so.query_terms(spark, [("q", query)])
-    _, ix = index(spark, root, qterms)
-    lex = so.match(ix, qterms).select("doc_id", F.col("score").alias("lexical"))
-    docs = corpus(spark, root, vectors=True).select("doc_id", F.col("content_embedding").alias("vector"))
-    if query_vector is None:
-        seeds = lex.orderBy(F.desc("lexical"), F.asc("doc_id")).limit(10).join(docs, "doc_id")
-        mean = vo.mean_vectors(seeds.withColumn("_all", F.lit(1)), "_all", "vector").first()
-        query_vector = mean["vector"] if mean else None
-    if query_vector is None:
-        vec = docs.limit(0).select("doc_id", F.lit(0.0).alias("vector_score"))
-    else:
-        vec = vo.nearest_to_vector(docs, query_vector, k).select(
-            "doc_id", ((F.col("cosine") + 1.0) / 2.0).alias("vector_score"))
-    both = lex.join(vec, "doc_id", "full_outer").select(
-        "doc_id", F.coalesce("lexical", F.lit(0.0)).alias("lexical"),
-        F.coalesce("vector_score", F.lit(0.0)).alias("vector"))
-    scored = both.withColumn("score", F.lit(lexical_weight) * F.col("lexical") + F.lit(vector_weight) * F.col("vector"))
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.desc("score"), F.asc("doc_id"))
-    return scored.select(F.row_number().over(w).cast("int").alias("rank"), "doc_id", "lexical", "vector", "score")
+    ix = index(spark, root)
+    queries = load(spark, root, "search_queries").where("wanted_url is not null").withColumn("wanted", F.md5(F.encode("wanted_url", "UTF-8")))
+    ranks = staged(so.compare_modes(ix, queries), "search_ranks")
+    write_csv(so.mode_report(ranks), output_dir(spark, "search_mode_report"))
+    return ranks
 
 
 def article_embedding(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,28 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
+def move_path(spark: SparkSession, path: str, target: str) -> bool:
+    """Rename ``path`` to ``target`` unless that exists; returns whether it was moved."""
+    fs, hpath = _hadoop_fs(spark, target)
+    fs.mkdirs(hpath.getParent())
+    return not fs.exists(hpath) and fs.rename(_hadoop_fs(spark, path)[1], hpath)
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when files of the table at ``path`` are added, removed or rewritten."""
+    found = []
+    for file in spark.read.parquet(path).inputFiles():
+        fs, hpath = _hadoop_fs(spark, file)
+        status = fs.getFileStatus(hpath)
+        found.append(f"{file}:{status.getLen()}:{status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy",
                   partition_by: list[str] | None = None,
                   mode: str = "errorifexists") -> str:

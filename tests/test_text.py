@@ -83,7 +83,7 @@ def test_phrase_and_boolean_search(spark):
     ix = so.build_index(corpus)
     ph = so.match_phrase(ix, so.query_terms(spark, [("q", "valor de la variable")])).collect()
     assert sorted((r["doc_id"], r["field"], r["occurrences"]) for r in ph) == [("d1", "content", 1), ("d1", "title", 1)]
-    b = so.bool_search(ix, corpus, spark, must=["variable"], should=["valor"], must_not=["cosa"],
+    b = so.bool_search(ix, spark, must=["variable"], should=["valor"], must_not=["cosa"],
                        date_from="2024-01-01", date_to="2024-12-31").collect()
     assert [r["doc_id"] for r in b] == ["d1"]
     wild = so.match_wildcard(ix, "vari*").collect()
@@ -119,7 +119,7 @@ def test_exact_knn_matches_brute_force(spark):
 
 def test_approximate_knn_recall(spark, odd):
     docs = plan._vector_docs(spark, odd)
-    queries = docs.select(F.col("doc_id").alias("query_id"), F.col("title_vector").alias("vector"))
+    queries = docs.select(F.col("doc_id").alias("query_id"), "vector")
     truth = vo.knn(docs, queries, 50).groupBy("query_id").agg(F.collect_set("doc_id").alias("t"))
     approx = vo.knn_approx(docs, queries, 50).groupBy("query_id").agg(F.collect_set("doc_id").alias("a"))
     rec = truth.join(approx, "query_id", "left").select(
@@ -128,7 +128,6 @@ def test_approximate_knn_recall(spark, odd):
 
 
 def test_vector_jobs_run(spark, odd):
-    assert plan.hybrid_search(spark, odd).count() > 0
     emb = plan.article_embedding(spark, odd).first()
     assert abs(np.linalg.norm(emb["content_vector"]) - 1.0) < 1e-5
     pca = plan.channel_vector_pca(spark, odd).first()
