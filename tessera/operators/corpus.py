@@ -33,9 +33,17 @@ ARTICLE_SCHEMA = T.StructType([
 WORD = r"[\p{L}\p{M}\p{N}_]"
 
 
-def read_json_docs(spark, paths: Sequence[str]) -> DataFrame:
-    """Pretty-printed JSON documents (one object per file) with the declared schema."""
-    return spark.read.schema(ARTICLE_SCHEMA).option("multiLine", "true").json(list(paths))
+# Timestamps in JSON documents, to the microsecond.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def read_json_docs(spark, paths: Sequence[str], lines: bool = False) -> DataFrame:
+    """JSON documents with the declared schema: one object per file, or with ``lines`` one per line.
+
+    Fields that a document lacks are null; unreadable documents are left out.
+    """
+    reader = spark.read.schema(ARTICLE_SCHEMA).options(**JSON_TIMES).option("mode", "DROPMALFORMED")
+    return reader.option("multiLine", str(not lines).lower()).json(list(paths))
 
 
 def conform(df: DataFrame, schema: T.StructType = ARTICLE_SCHEMA) -> DataFrame:
@@ -63,6 +71,19 @@ def load_corpus(articles: DataFrame, columns: Sequence[str] | None = None) -> Da
     return out.withColumn("date", normalize_date("date"))
 
 
+def merge_articles(articles: DataFrame, found: DataFrame) -> DataFrame:
+    """One row per url of both tables: the latest copy; of equally late ones the smallest title, then content.
+
+    Merging the result with the same articles again gives the same rows.
+    """
+    columns = ("url", "title", "content", "date", "document_type", "scraped_at")
+    both = conform(articles).select(*columns).unionByName(conform(found).select(*columns)).withColumn("date", normalize_date("date"))
+    # The smallest struct: latest first, then by text.
+    late = F.struct((-F.unix_micros("scraped_at")).alias("age"), "title", "content", "date", "document_type", "scraped_at")
+    kept = both.groupBy("url").agg(F.min(late).alias("a"))
+    return kept.select(F.md5(F.encode("url", "UTF-8")).alias("doc_id"), "url", "a.title", "a.content", "a.date", "a.document_type", "a.scraped_at")
+
+
 def term_counts(corpus: DataFrame, stopwords: Sequence[str] = (), min_df: int = 2) -> DataFrame:
     """Document-term counts of lower-cased tokens of 2+ word characters in title and content.
 

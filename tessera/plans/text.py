@@ -142,6 +142,18 @@ def article_corpus_load(spark: SparkSession, root: str) -> DataFrame:
     return materialize(table, output_dir(spark, "article_corpus"))
 
 
+def news_corpus_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the articles found in fetched pages into the scraped corpus, latest copy per url.
+
+    Found articles are delivered as JSON documents, which other collectors can
+    add to, and loaded from there.
+    """
+    out = output_dir(spark, "news_corpus")
+    write_json_lines(web.found_articles(load(spark, root, PAGES)), out + "/found", options=co.JSON_TIMES)
+    merged = co.merge_articles(load(spark, root, ARTICLES), co.read_json_docs(spark, [out + "/found"], lines=True))
+    return materialize(merged.select(*CORPUS_COLUMNS), out + "/corpus")
+
+
 def _counts(spark: SparkSession, root: str, stopwords: Sequence[str] = (), min_df: int = 2) -> tuple[DataFrame, int]:
     """Term counts written once to the work area (they feed several aggregates) and the document count."""
     c = staged(corpus(spark, root).select("doc_id", "title", "content"), "corpus_text")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.files import staged
+
 # The 22 fields of a post record, in dump order, with their types.
 POSTS_SCHEMA = T.StructType([
     T.StructField("Id", T.LongType()),
@@ -32,6 +37,25 @@ POSTS_SCHEMA = T.StructType([
     T.StructField("ViewCount", T.IntegerType()),
 ])
 
+# The 15 fields of a user record.
+USERS_SCHEMA = T.StructType([
+    T.StructField("Id", T.LongType()),
+    T.StructField("AccountId", T.LongType()),
+    T.StructField("Reputation", T.IntegerType()),
+    T.StructField("CreationDate", T.TimestampType()),
+    T.StructField("DisplayName", T.StringType()),
+    T.StructField("EmailHash", T.StringType()),
+    T.StructField("LastAccessDate", T.TimestampType()),
+    T.StructField("WebsiteUrl", T.StringType()),
+    T.StructField("Location", T.StringType()),
+    T.StructField("Age", T.IntegerType()),
+    T.StructField("AboutMe", T.StringType()),
+    T.StructField("Views", T.IntegerType()),
+    T.StructField("UpVotes", T.IntegerType()),
+    T.StructField("DownVotes", T.IntegerType()),
+    T.StructField("ProfileImageUrl", T.StringType()),
+])
+
 # Timestamp text layout used when posts are written to and read from CSV.
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -78,31 +102,67 @@ def read_forum_csv(spark: SparkSession, path: str, schema: T.StructType = POSTS_
     return raw.where(ok).select(*cols)
 
 
+def column_name(header: str) -> str:
+    """``F.Undergrad`` to ``f_undergrad``, ``S.F.Ratio`` to ``sf_ratio``: initials in a row stay together."""
+    joined = re.sub(r"(?<![A-Za-z])([A-Za-z])\.(?=[A-Za-z]\.)", r"\1", header)
+    return re.sub(r"[^0-9a-z]+", "_", joined.lower()).strip("_")
+
+
 def read_feature_csv(spark: SparkSession, path: str, id_col: str = "id") -> DataFrame:
-    """A headed feature table with inferred types; the unnamed first column becomes ``id_col``.
+    """A headed feature table whose unnamed first column names the rows.
 
-    Column names lose dots (``F.Undergrad`` becomes ``F_Undergrad``) so they
-    can be referenced without quoting.
+    Types are found from the data, whole numbers as 64-bit ones; the names stay
+    text even if all of them look like numbers.  Columns get lower-case names
+    without dots.
     """
-    df = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
-    names = {c: (id_col if (c.startswith("_c") or c.strip() == "") and i == 0 else c.replace(".", "_"))
-             for i, c in enumerate(df.columns)}
-    return df.withColumnsRenamed(names)
+    options = csv_options()
+    found = spark.read.options(**options).option("inferSchema", "true").csv(path).schema
+    fields = [T.StructField(id_col, T.StringType())]
+    for f in found.fields[1:]:
+        fields.append(T.StructField(column_name(f.name), T.LongType() if f.dataType == T.IntegerType() else f.dataType))
+    return spark.read.options(**options).schema(T.StructType(fields)).csv(path)
+
+
+@dataclass(frozen=True)
+class RecordKind:
+    """What a line of one kind holds: its fields in order, and those that must be whole numbers."""
+
+    schema: T.StructType
+    numbers: tuple[str, ...] = ("Id",)
+
+
+_LINE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "columnNameOfCorruptRecord": _CORRUPT}
+
+
+def _as_text(names: list[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in names)
 
 
-def split_tagged_records(spark: SparkSession, path: str, schemas: dict[str, T.StructType],
-                         sep: str = ",") -> dict[str, DataFrame]:
-    """Route lines of mixed text files by their one-letter record prefix.
+def split_records(spark: SparkSession, path: str, kinds: dict[str, RecordKind], sep: str = "|") -> tuple[dict[str, DataFrame], DataFrame]:
+    """Sort the lines of mixed text files by the record kind before ``sep``.
 
-    A line ``"<k><sep><fields>"`` belongs to kind ``k``; each kind is parsed
-    with its own schema.  Returns one DataFrame per kind.
+    Returns one typed table per kind, and the lines that fit none with the
+    ``reason``: an unknown kind, a wrong number of fields, or text where a whole
+    number must stand.  Header lines are skipped.  The files are read once; the
+    sorted lines are written, so each table reads only its own.
     """
     lines = spark.read.text(path)
-    out = {}
-    for kind, schema in schemas.items():
-        body = lines.where(F.substring("value", 1, len(kind) + len(sep)) == F.lit(kind + sep)).select(
-            F.expr(f"substring(value, {len(kind) + len(sep) + 1})").alias("v"))
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parsed = body.select(F.from_csv("v", ddl, {"sep": sep, "quote": '"', "escape": '"'}).alias("r"))
-        out[kind] = parsed.select("r.*")
-    return out
+    kind = F.when(F.col("value").contains(sep), F.substring_index("value", sep, 1))
+    body = F.expr(f"substring(value, length(substring_index(value, '{sep}', 1)) + {len(sep) + 1})")
+    lines = lines.select("value", kind.alias("kind"), body.alias("body"))
+    reason, header = F.lit("unknown kind"), F.lit(False)
+    for name, k in kinds.items():
+        names = k.schema.names
+        parsed = F.from_csv("body", _as_text([*names, _CORRUPT]), _LINE_OPTIONS)
+        fault = F.when(parsed[_CORRUPT].isNotNull() | parsed.isNull(), "wrong number of fields")
+        for number in k.numbers:
+            fault = fault.when(parsed[number].try_cast("bigint").isNull(), f"{number} is not a whole number")
+        mine = F.coalesce(F.col("kind") == name, F.lit(False))
+        reason = F.when(mine, fault).otherwise(reason)
+        header = header | (mine & (F.col("body") == ",".join(names)))
+    sorted_lines = staged(lines.where(~header).withColumn("reason", reason), "sorted_lines")
+    tables = {}
+    for name, k in kinds.items():
+        parsed = sorted_lines.where((F.col("kind") == name) & F.col("reason").isNull()).select(F.from_csv("body", _as_text(k.schema.names), _LINE_OPTIONS).alias("r"))
+        tables[name] = parsed.select(*[F.col(f"r.{f.name}").try_cast(f.dataType).alias(f.name) for f in k.schema.fields])
+    return tables, sorted_lines.where("reason is not null").select(F.col("value").alias("line"), "reason")

@@ -82,11 +82,11 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True,
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                     single_file: bool = False) -> str:
+                     single_file: bool = False, options: dict[str, str] | None = None) -> str:
     """Write JSON lines, one object per row."""
     if single_file:
-        return write_single_file(df, path, "json", {})
-    writer = df.write.mode("errorifexists")
+        return write_single_file(df, path, "json", options or {})
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import relational as rel
-from tessera.sources.csv import read_feature_csv, split_tagged_records
+from tessera.sources.csv import RecordKind, read_feature_csv, split_records
 
 
 def test_upsert_overwrites_only_supplied_columns(spark):
@@ -47,16 +47,27 @@ def test_range_filter_pagination_and_orphans(spark):
     assert rel.orphans(df, "k", parent, "pk").count() == 15
 
 
-def test_feature_csv_and_tagged_records(spark):
-    folder = tempfile.mkdtemp(prefix="rd-")
-    with open(os.path.join(folder, "f.csv"), "w") as fh:
-        fh.write(",Private,F.Undergrad\nA,Yes,10\nB,No,20\n")
-    df = read_feature_csv(spark, os.path.join(folder, "f.csv"), "name")
-    assert df.columns == ["name", "Private", "F_Undergrad"] and dict(df.dtypes)["F_Undergrad"] == "int"
-    with open(os.path.join(folder, "mixed.txt"), "w") as fh:
-        fh.write('Q,1,"a, b"\nU,7,Ana\nQ,2,c\n')
-    kinds = split_tagged_records(spark, os.path.join(folder, "mixed.txt"),
-                                 {"Q": T.StructType([T.StructField("id", T.LongType()), T.StructField("t", T.StringType())]),
-                                  "U": T.StructType([T.StructField("uid", T.LongType()), T.StructField("n", T.StringType())])})
-    assert sorted(tuple(r) for r in kinds["Q"].collect()) == [(1, "a, b"), (2, "c")]
-    assert [tuple(r) for r in kinds["U"].collect()] == [(7, "Ana")]
+def _file(text):
+    path = os.path.join(tempfile.mkdtemp(prefix="rd-"), "f.txt")
+    with open(path, "w") as out:
+        out.write(text)
+    return path
+
+
+def test_feature_csv_keeps_names_as_text_and_finds_types(spark):
+    path = _file(',Private,F.Undergrad,S.F.Ratio,perc.alumni\n007,Yes,10,12.5,3\n" B, ""x""",No,20,8.0,4\n')
+    df = read_feature_csv(spark, path, "name")
+    assert df.dtypes == [("name", "string"), ("private", "string"), ("f_undergrad", "bigint"), ("sf_ratio", "double"), ("perc_alumni", "bigint")]
+    assert sorted(map(tuple, df.collect())) == [(' B, "x"', "No", 20, 8.0, 4), ("007", "Yes", 10, 12.5, 3)]
+
+
+def test_mixed_lines_are_sorted_by_kind_and_bad_ones_set_aside(spark):
+    # Made-up lines of two kinds, with headers and six bad lines.
+    path = _file('Q|Id,text\nQ|1,"a, ""b"""\nU|Id,name,age\nU|7, Ana ,\nQ|2,\nQ|x,c\nQ|3\nQ|3,c,d\nZ|1,2\nnothing\n\nU|1.5,a,2\nU|8,b,old\n')
+    kinds = {"Q": RecordKind(T.StructType.fromDDL("Id long, text string")), "U": RecordKind(T.StructType.fromDDL("Id long, name string, age int"))}
+    tables, bad = split_records(spark, path, kinds)
+    assert sorted(map(tuple, tables["Q"].collect())) == [(1, 'a, "b"'), (2, None)]
+    assert sorted(map(tuple, tables["U"].collect())) == [(7, " Ana ", None), (8, "b", None)]
+    assert {r.line: r.reason for r in bad.collect()} == {
+        "Q|x,c": "Id is not a whole number", "U|1.5,a,2": "Id is not a whole number", "Q|3": "wrong number of fields", "Q|3,c,d": "wrong number of fields",
+        "Z|1,2": "unknown kind", "nothing": "unknown kind", "": "unknown kind"}

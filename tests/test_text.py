@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import corpus as co
 from tessera.operators import search as so
 from tessera.operators import vectors as vo
 from tessera.operators import web
@@ -141,3 +142,42 @@ def test_diacritics_of_any_latin_letter_are_folded(spark):
     rows = spark.createDataFrame(list(enumerate(words)), "id int, word string")
     assert [r.w for r in rows.select("id", fold_accents("word").alias("w")).orderBy("id").collect()] == [
         "Skoda zena y", "cafe manana", "Viet Łodz", "nandu", "", None]
+
+
+def test_refreshed_corpus_keeps_the_latest_copy_of_each_url(spark, odd):
+    # Made-up fetches: a feed that lost an item, an ld+json page, an article page that became empty, a page without a date.
+    item = lambda n, text: f"<item><title>T{n}</title><link>https://a.example/{n}</link><description>{text}</description></item>"
+    page = lambda text, time: f"<article><h1>Page</h1>{time}<p>{text}</p></article>"
+    broken = '<script type="application/ld+json">{"headline": "H", "articleB</script>'
+    block = '<script type="application/ld+json">{"headline": "H", "articleBody": "long  text", "datePublished": "2024-02-03T10:00:00Z"}</script>'
+    rows = [(1, "https://a.example/rss", 1, "application/rss+xml", item(1, "gone later") + item(2, "old &amp;copy; text")),
+            (2, "https://a.example/rss", 5, "application/rss+xml", item(2, "new text")),
+            (3, "https://b.example/x", 2, "text/html", broken + block),
+            (4, "https://b.example/y", 2, "text/html", page("A paragraph of some length", "<time datetime='2024-01-05'>")),
+            (5, "https://b.example/y", 6, "text/html", page("", "")), (6, "https://b.example/z", 2, "text/html", page("Another paragraph here", ""))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, day int, content_type string, body string").withColumn(
+        "fetched_at", F.expr("timestamp '2024-03-01 00:00:00.123456' + make_interval(0, 0, 0, day)"))
+    stored = spark.createDataFrame([("https://a.example/2", "Stored", "kept: later than both fetches", "2024-03-09"), ("https://b.example/x", "Z", "", "bad date")],
+                                   "url string, title string, content string, date string").withColumn(
+        "scraped_at", F.expr("case when title = 'Z' then timestamp '2024-03-03 00:00:00.123456' else timestamp '2024-04-01 00:00:00' end"))
+    found = web.found_articles(pages)
+    merged = co.merge_articles(stored, found)
+    got = {r.url[8:]: (r.title, r.content, str(r.date), r.document_type) for r in merged.collect()}
+    assert got == {"a.example/1": ("T1", "gone later", "None", "rss"), "a.example/2": ("Stored", "kept: later than both fetches", "2024-03-09", None),
+                   "b.example/x": ("H", "long text", "2024-02-03", "jsonld"), "b.example/y": ("Page", "A paragraph of some length", "2024-01-05", None)}
+    assert sorted(map(tuple, co.merge_articles(merged, found).collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_news_refresh_loads_what_it_found(spark, odd):
+    done = plan.news_corpus_refresh(spark, odd)
+    direct = co.merge_articles(spark.read.parquet(f"{odd}/articles.parquet"), web.found_articles(spark.read.parquet(f"{odd}/crawled_pages.parquet")))
+    assert sorted(map(repr, done.collect())) == sorted(map(repr, direct.select(*done.columns).collect()))
+    assert done.select("url").distinct().count() == done.count() > spark.read.parquet(f"{odd}/articles.parquet").select("url").distinct().count()
+
+
+def test_terms_unseen_when_fitting_do_not_count(spark):
+    # One known document; the new one holds an unknown word, which must not lengthen it.
+    counts = lambda rows: spark.createDataFrame(rows, "doc_id string, term string, count long")
+    stats = co.fit_bm25(counts([("a", "x", 2), ("a", "y", 1)]), 1)
+    weigh = lambda rows: {r.term: r.weight for r in co.bm25_transform(counts(rows), stats, norm=None).collect()}
+    assert weigh([("b", "x", 2), ("b", "new", 9)]) == weigh([("b", "x", 2)])
