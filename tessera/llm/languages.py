@@ -14,12 +14,12 @@ language, chosen by hashed id.  Prediction covers every whole text.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
@@ -29,7 +29,7 @@ from tessera.llm.hashing import mix
 from tessera.sources import read_table
 
 _U = np.uint64
-_letters = re.compile(r"[^\W\d_]+").findall
+_letters = regex.compile(r"\p{L}+").findall
 
 #: The answer for texts without a letter.
 UNKNOWN = "und"
@@ -146,16 +146,14 @@ class Languages:
                     costs[i] = self.costs[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0) / sizes[i]
         return costs, sizes
 
-    def calibrate(self, texts: list[str], langs: list[str]) -> None:
-        """Set the limits from texts that the models were not fitted on."""
-        costs, sizes = self.judge(texts)
+    def calibrate(self, costs: np.ndarray, sizes: np.ndarray, langs: np.ndarray) -> None:
+        """Set the limits from what :meth:`judge` found for texts that the models were not fitted on."""
         for k, name in enumerate(self.names):
-            own = np.array([lang == name for lang in langs]) & (sizes > 0)
+            own = (langs == name) & (sizes > 0)
             if own.any():
                 self.usual[k] = np.average(costs[own, k], weights=sizes[own])
                 self.spread[k] = max(3 * np.sqrt(np.average((costs[own, k] - self.usual[k]) ** 2, weights=sizes[own])), LEAST_SPREAD)
                 self.slack[k] = 2.5 * max(((costs[own, k] - self.usual[k]) * np.sqrt(sizes[own])).max(), 3.0)
-        self.place, self.costs = {}, self.costs[:0]
 
     def accepted(self, best: np.ndarray, least: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Whether texts with cost ``least`` in language ``best`` are within its limits."""
@@ -163,14 +161,15 @@ class Languages:
 
 
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", order: int = 5,
-        per_language: int = 1000, held_back: int = 200) -> Languages:
+        per_language: int = 1000, held_back: int = 200) -> Languages | None:
     """Fit models on about ``per_language`` texts of each language and calibrate
     them on about ``held_back`` others.  Rows without a text or language are
-    not learned from."""
+    not learned from; without any other row there is no model.  Only counts of
+    letter sequences and the costs of the held-back texts come to the driver."""
     known = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"), docs[lang].alias("lang")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return None
     place = F.pmod(F.xxhash64(F.lit("language"), "id"), F.lit(1 << 40)) / float(1 << 40)
     share = F.lit(0.0)
     for name, n in sizes.items():
@@ -201,10 +200,18 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
         of = np.flatnonzero(names == name)
         models[name] = Model(np.frombuffer(b"".join([letters[i] for i in of]), "<u4").reshape(-1, order), times[of])
     if not models:
-        raise ValueError("no labelled text with a letter to learn a language from")
+        return None
     found = Languages(models)
-    rest = sample.where(F.col("place") >= part).select("text", "lang").collect()
-    found.calibrate([r["text"] for r in rest], [r["lang"] for r in rest])
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            costs, sizes = shared.value.judge(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(list(costs)), pa.array(sizes)], names=["lang", "costs", "size"])
+
+    rest = sample.where(F.col("place") >= part).select("text", "lang").mapInArrow(judge, "lang string, costs array<double>, size double").toArrow()
+    found.calibrate(np.array(rest.column("costs").to_pylist()).reshape(-1, len(models)), rest.column("size").to_numpy(),
+                    rest.column("lang").to_numpy(zero_copy_only=False))
     return found
 
 
@@ -257,9 +264,19 @@ def known_languages(docs: DataFrame) -> DataFrame:
     return docs.withColumn(answer, predict(docs["text"])).where(F.col(answer)["accepted"]).drop(answer)
 
 
+def predicted_languages(docs: DataFrame, languages: Languages | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """For each document its id, ``held_out``, ``lang_pred``, ``score`` and ``accepted``.
+
+    Texts that are null or have no letter are ``und`` with score 0, and so are
+    all texts when there is no model.  An empty table stays empty.
+    """
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+    found = nothing if languages is None else predictor(docs.sparkSession, languages)(docs[text])
+    judged = docs.select(docs[doc_id].alias("doc_id"), (~learned_from(docs[doc_id])).alias("held_out"), found.alias("found"))
+    return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, with those held out from learning marked."""
     docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
-    predict = predictor(spark, fit(docs.where(learned_from(docs["doc_id"]))))
-    return (docs.select("doc_id", (~learned_from(F.col("doc_id"))).alias("held_out"), predict("text").alias("found"))
-            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"))
+    return predicted_languages(docs, fit(docs.where(learned_from(docs["doc_id"]))))

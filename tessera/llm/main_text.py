@@ -15,7 +15,8 @@ taken for a menu.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -44,6 +45,22 @@ SURROUNDINGS = frozenset("aside dialog footer form menu nav".split())
 SILENT = frozenset("""audio button canvas datalist embed head iframe input label map math noembed noframes noscript object
 option script select style svg template textarea title video""".split())
 
+#: Words that begin a name for what an element has or belongs to, not for what it is.
+STATES = frozenset("category format has hide is language no not show single tag template type with without".split())
+
+#: Words before "header" that make it the head of an article, not of the page.
+OF_TEXT = frozenset("article content entry post story title".split())
+
+#: Marks that say by themselves what stands in an element, whatever words follow.
+ALWAYS = frozenset("""ad ads adsense advert advertisement advertising adverts breadcrumb breadcrumbs captcha comment comments cookie cookies
+newsletter promo promoted recommended related sponsor sponsored taboola""".split())
+
+#: Marks of what readers wrote; it can be longer than the article.
+OF_READERS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
+
+#: Ends of words written as one, such as topnav.
+ENDINGS = ("nav", "navbar", "menu", "footer", "sidebar", "comments", "breadcrumbs")
+
 #: Words that say only where or in what form a marked element stands.
 PLAIN = frozenset("""area bar block bottom box button buttons container form global icons inner item items left link links
 list outer page posts primary secondary section site top visually wrap wrapper""".split())
@@ -65,10 +82,24 @@ _OF_ARTICLES = frozenset("comment comments reply ad ads related promo".split())
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
-def _marks(name: str) -> bool:
-    """Whether one class, id or role as a whole names surroundings: site-header does, has-sidebar and entry-header do not."""
-    words = set(_WORD.findall(name.lower()))
-    return not words.isdisjoint(MARKED) and words <= MARKED | PLAIN
+@lru_cache(maxsize=10_000)
+def _marks(name: str) -> int:
+    """Whether one class, id or role names surroundings: 2 surely, 1 by one of its words, 0 not.
+
+    In names such as main-nav or right-sidebar-wrapper the last word that is
+    not plain says what the element is; in sponsored-content the first one does.
+    """
+    words = _WORD.findall(name.lower())
+    if not words:
+        return 0
+    if not MARKED.isdisjoint(words) and MARKED | PLAIN >= set(words):
+        return 2
+    if words[0] in STATES:
+        return 0
+    last = next((k for k in range(len(words) - 1, -1, -1) if words[k] not in PLAIN or words[k] in MARKED), 0)
+    if words[last] == "header" and not OF_TEXT.isdisjoint(words[:last]):
+        return 0
+    return int(words[last] in MARKED or words[last].endswith(ENDINGS) or words[0] in ALWAYS)
 
 
 class _Lines(HTMLParser):
@@ -77,9 +108,10 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # elements around the current place: name and number
+        self.names: Counter[str] = Counter()  # how often each name stands in ``open``
         self.parent: list[int] = [0]
         self.kind: list[str] = [""]
-        self.marked: list[bool] = [False]
+        self.marked: list[int] = [0]
         self.lines: list[tuple[str, int, int, int, bool]] = []  # text, tags, characters in links, element, heading
         self.out: int | None = None  # length of ``open`` where text began to be left out
         self.text: list[str] = []
@@ -90,17 +122,27 @@ class _Lines(HTMLParser):
         """Line numbers are not needed, and counting them takes time."""
         return j
 
+    def close_from(self, k: int) -> None:
+        """End the open elements from the ``k``-th on."""
+        self.names.subtract(name for name, _ in self.open[k:])
+        del self.open[k:]
+
+    def summed(self, amounts: list[float]) -> list[float]:
+        """For each element, the amounts of it and of all elements in it.
+
+        Elements are numbered from the outside in, so one pass from the last is enough.
+        """
+        total = list(amounts)
+        for element in range(len(total) - 1, 0, -1):
+            total[self.parent[element]] += total[element]
+        return total
+
     def around(self, elements: list[int]) -> int:
         """The innermost element around all of ``elements``, 0 for the page."""
-        found = elements[0] if elements else 0
+        held = [0] * len(self.kind)
         for element in elements:
-            # Elements are numbered from the outside in, so the higher number is never around the other.
-            while element != found:
-                if element > found:
-                    element = self.parent[element]
-                else:
-                    found = self.parent[found]
-        return found
+            held[element] += 1
+        return max((e for e, n in enumerate(self.summed(held)) if n == len(elements)), default=0) if elements else 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -109,21 +151,27 @@ class _Lines(HTMLParser):
         self.text, self.tags, self.linked, self.heading = [], 0, 0, False
 
     @staticmethod
-    def _surrounds(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
+    def _surrounds(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> int:
+        """As for names: 2 if the element surely surrounds an article, 1 if a word says so, else 0."""
         if tag in SURROUNDINGS or tag == "header" and not inside_article:
-            return True
+            return 2
         if tag in ("html", "body", "article", "main") or tag in _HEADINGS:
             names = [n for k, v in attrs if k in ("class", "id") and v for n in v.split()] if tag == "article" else []
-            return any(_marks(n) and not _OF_ARTICLES.isdisjoint(_WORD.findall(n.lower())) for n in names)
+            return 2 * any(_marks(n) == 2 and not _OF_ARTICLES.isdisjoint(_WORD.findall(n.lower())) for n in names)
+        found = 0
         for key, value in attrs:
             if key == "hidden" or key == "aria-hidden" and value == "true":
-                return True
+                return 2
             if key == "style" and value and re.search(r"display\s*:\s*none", value.lower()):
-                return True
-            # An article's own header holds its title.
-            if key in ("class", "id", "role") and value and any(_marks(n) for n in value.split() if not (inside_article and n.lower() == "header")):
-                return True
-        return False
+                return 2
+            if key in ("class", "id", "role") and value:
+                for name in value.split():
+                    # An article's own header holds its title.
+                    if not (inside_article and name.lower() == "header"):
+                        mark = _marks(name)
+                        # What readers wrote is left out however long it is.
+                        found = max(found, 2 if mark and not OF_READERS.isdisjoint(_WORD.findall(name.lower())) else mark)
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -138,18 +186,19 @@ class _Lines(HTMLParser):
             menu = next((k for k, (_, n) in enumerate(self.open) if self.marked[n]), None)
             if menu is not None and self.open[menu][0] in ("nav", "header"):
                 # An article never stands in a menu: the menu's end tag is missing.
-                del self.open[menu:]
-        inside_article = any(name in ("article", "main") for name, _ in self.open)
+                self.close_from(menu)
+        inside_article = self.names["article"] > 0 or self.names["main"] > 0
         surrounds = self._surrounds(tag, attrs, inside_article)
         # Within a line, text is left out at once; blocks are judged when the whole page is known.
         outside = self.out is None and (tag in SILENT or surrounds and tag not in BLOCKS)
-        if tag in HOLDERS or surrounds or outside or any(tag == name for name, _ in self.open):
+        if tag in HOLDERS or surrounds or outside or self.names[tag] > 0:
             self.parent.append(self.open[-1][1] if self.open else 0)
             self.kind.append(tag)
-            self.marked.append(surrounds and tag in BLOCKS)
+            self.marked.append(surrounds if tag in BLOCKS else 0)
             if outside:
                 self.out = len(self.open)
             self.open.append((tag, len(self.kind) - 1))
+            self.names[tag] += 1
         if self.out is None:
             self.tags += 1
             self.link += tag == "a"
@@ -158,9 +207,9 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
-        for k in range(len(self.open) - 1, -1, -1):
+        for k in range(len(self.open) - 1, -1, -1) if self.names[tag] > 0 else ():
             if self.open[k][0] == tag:
-                del self.open[k:]
+                self.close_from(k)
                 if self.out is not None and self.out >= k:
                     self.out = None
                 break
@@ -179,13 +228,16 @@ class _Lines(HTMLParser):
         size = [0] * len(self.kind)
         for text, _, linked, element, _ in self.lines:
             size[element] += len(text) - linked
-        for element in range(len(size) - 1, 0, -1):
-            size[self.parent[element]] += size[element]
+        size = self.summed(size)
+        for element, mark in enumerate(self.marked):
+            # A word in a name is no proof against most of the page's prose.
+            if mark == 1 and size[element] > size[0] / 2:
+                self.marked[element] = 0
 
         def left_out() -> list[bool]:
             out = [False] * len(self.kind)
             for element in range(1, len(out)):
-                out[element] = self.marked[element] or out[self.parent[element]]
+                out[element] = self.marked[element] > 0 or out[self.parent[element]]
             return out
 
         out = left_out()
@@ -197,7 +249,7 @@ class _Lines(HTMLParser):
                 if kind == "article" and sum(len(line[0]) - line[2] for line in self.lines if not out[line[3]] and self._in_main(line[3])) > size[element]:
                     break
                 while element:
-                    self.marked[element] = False
+                    self.marked[element] = 0
                     element = self.parent[element]
                 out = left_out()
         return [line for line in self.lines if not out[line[3]]]
@@ -229,15 +281,12 @@ def main_text(html: str | None) -> str:
     high = _smoothed(ratio)
     usual = min(high.mean(), high.max() / 2)
     rich = high >= usual
-    held: dict[int, float] = {}
+    own_text = [0] * len(page.kind)
     for (text, _, linked, element, _), chosen in zip(lines, rich, strict=True):
-        while chosen:
-            held[element] = held.get(element, 0) + len(text) - linked
-            if not element:
-                break
-            element = page.parent[element]
+        own_text[element] += (len(text) - linked) * bool(chosen)
+    held = page.summed(own_text)
     # Elements are numbered from the outside in, so the last with most text is the innermost.
-    region = max((e for e, n in held.items() if n >= 0.6 * held.get(0, 0)), default=0)
+    region = max((e for e, n in enumerate(held) if n >= 0.6 * held[0] and (n or not e)), default=0)
     around = region
     while around and page.kind[around] not in ("article", "main"):
         around = page.parent[around]
@@ -245,12 +294,10 @@ def main_text(html: str | None) -> str:
     # One long paragraph lifts the threshold, so all prose counts where no article element sets the bounds.
     region = around or page.around([line[3] for line, n in zip(lines, high, strict=True) if n >= min(usual, PROSE)])
 
-    def inside(element: int) -> bool:
-        while element and element != region:
-            element = page.parent[element]
-        return element == region
-
-    own = [k for k, line in enumerate(lines) if inside(line[3])]
+    inside = [not region] * len(page.kind)
+    for element in range(1, len(inside)):
+        inside[element] = element == region or inside[page.parent[element]]
+    own = [k for k, line in enumerate(lines) if inside[line[3]]]
     if not whole and own:
         # The title and what follows it can stand before the element that holds the paragraphs.
         title = [k for k in range(own[0]) if lines[k][4]]

@@ -1,6 +1,6 @@
 """Keyed surrogates for personal data in texts, with Spark expressions only.
 
-Found are e-mail addresses, IPv4 addresses, card, account and phone numbers, and
+Found are e-mail addresses, IP addresses, card, account and phone numbers, and
 the names of people who are introduced by a title such as Mrs or Herr or by words
 such as "my name is", or who have a common given name; the capitalised word after
 a given name counts as the family name.  Once found, a name is also replaced where
@@ -32,7 +32,7 @@ CUES = ["my name is", "mein Name ist", "ich heiße", "ich heisse", "me llamo", "
 #: Common given names that are no other words.
 GIVEN_NAMES = """Aaron Adam Adrian Agnes Alan Albert Alejandro Alexander Alexandra Alice Alicia Amanda Amy Ana Anastasia Andrea Andreas Andrew
 Andrés Angela Anita Ann Anna Anne Annette Anthony Antoine Antonio Arthur Barbara Beatriz Benjamin Bernard Bernd Birgit Brian Brigitte Camille
-Carla Carlos Carmen Carol Caroline Catherine Charles Charlotte Christian Christina Christine Christoph Christopher Claire Claudia Cristina
+Carla Carlos Carmen Carol Caroline Catherine Charles Charlotte Christina Christine Christoph Christopher Claire Claudia Cristina
 Céline Daniel Daniela David Deborah Denis Diego Dieter Dmitri Dominique Donald Donna Dorothy Eduardo Edward Elena Elisabeth Elizabeth Emily Emma
 Enrique Eric Eva Felix Fernando Florian François Françoise Friedrich Gabriel Gary George Gerald Gerhard Guillaume Gérard Günter Hans Hannah
 Heinz Helen Helga Helmut Henri Henry Hélène Ignacio Igor Ingrid Irina Isabel Isabelle Ivan Jacob Jacques James Jane Janet Jason Javier Jean
@@ -59,8 +59,14 @@ ACCOUNT = r"(?:[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?|[0-9]{4}(?:[
 # Numbers under +1 have ten more digits; no number runs on into an address.
 DIGIT = rf"[ ().-]{{0,2}}(?!{ADDRESS}|{EMAIL})[0-9]"
 PHONE = rf"(?:\+1(?:{DIGIT}){{10}}(?![0-9])|\+[0-9](?:{DIGIT}){{6,14}}|\(?(?!{ADDRESS})[0-9](?:{DIGIT}){{8,14}})"
-NUMBER = f"(?<![0-9A-Za-z])(?!{DATE})(?:{ACCOUNT}|{PHONE})(?![0-9A-Za-z])"
-ENTITY = f"{EMAIL}|{ADDRESS}|{NUMBER}"
+# Lists of years, round numbers, decimals and amounts with a unit name nobody.
+YEARS = r"(?:1[5-9]|20)[0-9]{2}(?:[ -](?:1[5-9]|20)[0-9]{2})+(?![ -]?[0-9])"
+AMOUNT = r"(?!0[0-9]{2})[0-9]++[.,][0-9]++(?![ ().-]{0,2}[0-9])|[0-9]++(?<=00000)(?![ -][0-9])|[0-9]++ ?(?:bytes|bits|euros?|dollars?|years|words|tokens|people|times)\b"
+NUMBER = f"(?<![0-9A-Za-z]|[0-9][.,])(?!{DATE}|{YEARS}|{AMOUNT})(?:{ACCOUNT}|{PHONE})(?![0-9A-Za-z])"
+# Eight groups of hexadecimal digits, or fewer with one gap.
+GROUP = "[0-9A-Fa-f]{1,4}"
+ADDRESS6 = rf"(?<![0-9A-Za-z:])(?=[A-Fa-f:]*[0-9])(?:(?:{GROUP}:){{7}}{GROUP}|(?:{GROUP}:){{1,6}}(?::{GROUP}){{1,6}})(?![0-9A-Za-z:])"
+ENTITY = f"{EMAIL}|{ADDRESS}|{ADDRESS6}|{NUMBER}"
 NAME = r"\p{Lu}\p{L}+"
 INTRODUCED = (rf"(?<!\p{{L}})(?:(?:(?iu:{'|'.join(CUES)}) )?+(?:(?:{'|'.join(TITLES)})\.? )++|(?iu:{'|'.join(CUES)}) )"
               rf"({NAME}(?:[ -]{NAME}){{0,2}})")
@@ -70,7 +76,9 @@ def _names(text: Column) -> Column:
     """The distinct words of people's names in ``text``."""
     introduced = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(INTRODUCED), F.lit(1)), lambda n: F.split(n, "[ -]")))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\p{L})(\p{Lu}\p{Ll}++)(?!\p{L})"), F.lit(1)))
-    given = F.filter(words, lambda word: word.isin(GIVEN_NAMES))
+    # Places such as San Diego are named after people.
+    places = F.regexp_extract_all(text, F.lit(r"(?<!\p{L})(?:San|Santa|Santo|Saint|Sankt|St\.?)[ -](\p{Lu}\p{Ll}+)"), F.lit(1))
+    given = F.filter(words, lambda word: word.isin(GIVEN_NAMES) & ~F.array_contains(places, word))
     one = F.concat(F.lit("(?:"), F.array_join(given, "|"), F.lit(")[ -]"))
     family = F.when(F.size(given) > 0, F.regexp_extract_all(text, F.concat(F.lit(r"(?<!\p{L})(?:"), one, F.lit("){1,3}("), F.lit(NAME), F.lit(")")), F.lit(1)))
     return F.array_distinct(F.concat(introduced, given, F.coalesce(family, F.array().cast("array<string>"))))
@@ -114,6 +122,18 @@ def _moved_address(entity: Column, key: str) -> Column:
         (part.cast("int") + _amount(key, F.array_join(F.slice(parts, F.lit(1), i), "."))) % 256).cast("string")), ".")
 
 
+def _moved_address6(entity: Column, key: str) -> Column:
+    """An IPv6 address with its hexadecimal digits moved; colons and lengths of groups stay."""
+    digits = "0123456789abcdef"
+
+    def digit(old: Column, i: Column) -> Column:
+        place = (F.instr(F.lit(digits), F.lower(old)) - 1 + _amount(key, F.substring(entity, F.lit(1), i))) % 16 + 1
+        new = F.substring(F.lit(digits), place.cast("int"), F.lit(1))
+        return F.when(old == ":", old).when(F.regexp_like(entity, F.lit("[A-F]")), F.upper(new)).otherwise(new)
+
+    return F.array_join(F.transform(F.split(entity, ""), digit), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the entities in ``text`` replaced; null and empty texts stay.
 
@@ -125,9 +145,10 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     wanted = F.when(named, F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))).otherwise(F.lit(ENTITY))
     # Most texts have no digit, @ or title and need no closer look.
     rows = docs.withColumn(names, _names(docs[text]))
-    rows = rows.withColumn(found, F.when(named | F.regexp_like(rows[text], F.lit("[0-9@]")),
+    rows = rows.withColumn(found, F.when(named | F.regexp_like(rows[text], F.lit("[0-9@]|:[a-fA-F]")),
                                          F.regexp_extract_all(rows[text], F.concat(F.lit("("), wanted, F.lit(")")), F.lit(1))))
-    moved = F.transform(found, lambda e: F.when(F.regexp_like(e, F.lit(f"^{ADDRESS}$")), _moved_address(e, key)).otherwise(_moved(e, key)))
+    moved = F.transform(found, lambda e: F.when(F.regexp_like(e, F.lit(f"^{ADDRESS}$")), _moved_address(e, key))
+                        .when(F.regexp_like(e, F.lit(f"^{ADDRESS6}$")), _moved_address6(e, key)).otherwise(_moved(e, key)))
     pieces = F.zip_with(F.split(rows[text], wanted, -1), F.zip_with(found, moved, _same_check_sum), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     return rows.withColumn(text, F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(rows[text])).drop(names, found)
 

@@ -66,3 +66,18 @@ def test_names_are_found_by_titles_cues_and_given_names(spark):
     assert not re.search("Zorn|Quill|Zelda|Anna|Maria|Peter|Зоря", " ".join(out))
     assert out[0].startswith("Ask Prof. Dr. ") and out[1].startswith("Hello, my name is ") and out[3].startswith("Yesterday ") and out[5].startswith("Herr Dr. ")
     assert out[7] == texts[7]
+
+
+def test_numbers_and_places_that_name_nobody_stay(spark):
+    texts = ["pi is 3.14159265358979", "1000000000 bytes", "years 1990 1991 1992 1993", "The Christian Church in San Diego", "ratio 0,1234567890123", "123456789012 tokens",
+             "at 12:30:45 and 1:2", "std::vector a::b"]
+    out = [r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").orderBy("id").collect()]
+    assert out == texts
+
+
+def test_long_internet_addresses_are_replaced(spark):
+    # All addresses are made up for the test.
+    texts = ["from 2001:db8:85a3::8a2e:370:7334 came", "2001:0DB8:0000:0000:0000:0000:0000:0001", "from 2001:db8:85a3::8a2e:370:7335 came"]
+    out = [r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").orderBy("id").collect()]
+    assert all(re.sub("[0-9a-fA-F]", "x", a) == re.sub("[0-9a-fA-F]", "x", b) for a, b in zip(out, texts))
+    assert len(set(out)) == 3 and all(a.split(":")[1] != b.split(":")[1] for a, b in zip(out, texts))

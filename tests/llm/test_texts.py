@@ -1,5 +1,6 @@
 """Token ids, languages, chats, web pages and source mixing on small invented rows."""
 
+import time
 import zlib
 
 import numpy as np
@@ -152,3 +153,40 @@ def test_forgotten_words_and_pieces_change_no_result(spark, monkeypatch):
             assert np.allclose(again[0], costs[k]) and size[0] == sizes[k]
             small.learn(set((text or "").split()))
             assert all(roomy[w] == small[w] for w in (text or "").split())
+
+
+def test_languages_without_letters_labels_or_rows(spark):
+    from tessera.llm.languages import fit, predicted_languages
+
+    # Made-up texts of two languages; signs that count as numbers are no letters.
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog " * 5, "en"), ("der hund und die katze " * 5, "de")] * 40)]
+    odd = [(900, "½ ² 12", "en"), (901, None, "en"), (902, "", None), (903, "Ⅷ ٣", None), (904, "und die katze", None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    found = {r.doc_id: (r.lang_pred, r.score) for r in predicted_languages(docs, fit(docs)).collect()}
+    assert [found[i] for i in (900, 901, 902, 903)] == [("und", 0.0)] * 4 and found[904][0] == "de" and found[0][0] == "en"
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {(r.lang_pred, r.score) for r in predicted_languages(unlabelled, fit(unlabelled)).collect()} == {("und", 0.0)}
+    nothing = docs.where("false")
+    assert fit(nothing) is None and predicted_languages(nothing, None).isEmpty()
+
+
+def test_marked_elements_are_judged_by_their_words():
+    prose = "Some prose that is long enough to count as such. " * 5
+    page = "<div><h1>Title</h1><p>%s</p>%s<p>%s</p></div>%s"
+    mark = '<div class="%s"><p>Marked text stands here.</p></div>'
+    for name in ("main-nav topnav main-footer right-sidebar right-sidebar-wrapper ad-slot sponsored-content related-articles user-comments "
+                 "post-comments article-comments").split():
+        for inside, after in ((mark % name, ""), ("", mark % name)):
+            for around in ("<article>%s</article>", "%s"):
+                assert "Marked" not in main_text(around % (page % (prose, inside, prose, after))), name
+    for name in ("has-sidebar", "entry-header", "category-social", "article-header"):
+        assert "Marked" in main_text("<article>%s</article>" % (page % (prose, mark % name, prose, ""))), name
+    # A word in the name of the element that holds the page's prose is no proof; comments are left out at any length.
+    assert main_text(f'<div class="content-with-menu-sidebar"><p>{prose}</p></div>').startswith("Some prose")
+    assert main_text(f'<div><p>{prose}</p></div><div class="user-comments"><p>{"Reader text. " * 90}</p></div>').count("Reader") == 0
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.process_time()
+    assert main_text("<div>x " * 20_000).count("x") == 20_000
+    assert time.process_time() - start < 10
