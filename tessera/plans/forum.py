@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import forum as fo
+from tessera.operators import similar
 from tessera.operators.layout import file_ranges, files_for, folder_bytes, read_key, write_clustered
 from tessera.operators.merges import RANGE_WIDTH, latest_change, merge_into_ranges, store_in_ranges
 from tessera.operators.ranking import value_ranks
@@ -681,3 +682,14 @@ def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Per sign-up month, how many of its users are still writing in each later month."""
     return fo.retention_cohorts(load(spark, root, USERS, "Id", "CreationDate"), load(spark, root, POSTS, "PostTypeId", "OwnerUserId", "CreationDate"),
                                 load(spark, root, COMMENTS, "UserId", "CreationDate"))
+
+
+def similar_question_check(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For each question written since the dump, the ``k`` most similar questions in it, to notice duplicates."""
+    posts = load(spark, root, POSTS, "Id", "PostTypeId", "Title", "Body")
+    edits = load(spark, root, "post_edits", "edit_id", "PostId", "PostTypeId", "Title", "Body", "LastEditDate")
+    unseen = edits.join(posts.select(F.col("Id").alias("PostId")), "PostId", "left_anti")
+    new = latest_change(unseen, "PostId", ["LastEditDate", "edit_id"]).where(F.col("PostTypeId") == 1)
+    known = posts.where(F.col("PostTypeId") == 1)
+    return similar.most_similar(new.select(F.col("PostId").alias("id"), similar.question_text().alias("text")),
+                                known.select(F.col("Id").alias("id"), similar.question_text().alias("text")), k)

@@ -10,12 +10,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import models as mo
 from tessera.operators import profiling as pr
+from tessera.operators import risk
 from tessera.plans.common import load, output_dir, staged
 from tessera.sources import write_parquet
 
@@ -468,3 +470,29 @@ def decision_grid(spark: SparkSession, root: str, x: str = "BMI", y: str = "Age"
     mesh = mesh.withColumn("features", mo.array_to_vector(F.array(F.col(x).cast("double"), F.col(y).cast("double"))))
     out = model.transform(mesh)
     return out.select(x, y, F.col("prediction").alias("predicted"), mo.probability_of_one().alias("probability"))
+
+
+# The survey's classifiers, by the name of the job that studies each.
+RISK_CANDIDATES = {
+    "forest_classifier": risk.forest_pipeline,
+    "boosting_classifier": risk.boosting_pipeline,
+    "rbf_svm_classifier": risk.kernel_pipeline,
+    "mlp_classifier": risk.network_pipeline,
+}
+
+
+def diabetes_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Every respondent's diabetes risk by the best of the survey's classifiers.
+
+    The candidates are fitted and compared on one split; their figures and the
+    chosen model are stored in the job's output folder, and all respondents are
+    scored with the stored model.
+    """
+    rows = staged(survey_split(spark, root).withColumn("label", F.col(LABEL)), "survey_rows")
+    name, model, report = risk.compare_candidates(rows, SURVEY_FEATURES, RISK_CANDIDATES)
+    folder = output_dir(spark, "diabetes_risk")
+    write_parquet(report, f"{folder}/report")
+    model.save(f"{folder}/model")
+    unlabelled = rows.select(KEY, "split", *SURVEY_FEATURES)
+    scored = risk.with_risk(PipelineModel.load(f"{folder}/model"), unlabelled)
+    return scored.select(KEY, "split", F.lit(name).alias("model"), risk.RISK)
