@@ -17,6 +17,9 @@ MARKS = {"user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>"), "system":
 OTHER = ("[ROLE]", "[/ROLE]")
 NAMED, AND = "[TEXT]", "[AND]"
 
+# Turns of a long conversation that are worked on together.
+GROUP = 128
+
 _MARK = r"(/?s>|/?(?:INST|SYS|ROLE)\]|(?:TEXT|AND)\])"
 _TURN = r"(?s)(?:\[(?:INST|SYS|ROLE)\]|<s>).*?(?:\[/(?:INST|SYS|ROLE)\]|</s>)"
 
@@ -43,35 +46,58 @@ def _closing(role: Column) -> Column:
     return out
 
 
-def _merge(turns: Column) -> Column:
-    """Blocks (role, texts) of adjacent turns of one role, in order."""
-    none = F.array().cast("array<struct<role:string,texts:array<string>>>")
+def _changes(turns: Column) -> Column:
+    """Places, from 1, of the turns whose role differs from the one before."""
+    changed = lambda at: (at == 1) | (F.get(turns, at - 2)["role"] != F.get(turns, at - 1)["role"])
+    return F.filter(F.sequence(F.lit(1), F.size(turns)), changed)
 
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.element_at(blocks, -1)
-        longer = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        new = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        same = (F.size(blocks) > 0) & F.coalesce(F.try_element_at(blocks, F.lit(-1))["role"] == turn["role"], F.lit(False))
-        return F.when(same, F.concat(F.slice(blocks, 1, F.size(blocks) - 1), F.array(longer))).otherwise(F.concat(blocks, F.array(new)))
 
-    return F.aggregate(turns, none, add)
+def _merge(turns: Column, starts: Column) -> Column:
+    """Blocks (role, escaped texts) of adjacent turns of one role, in order; each begins at one of ``starts``."""
+    def block(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get(starts, k + 1), F.size(turns) + 1)
+        texts = F.transform(F.slice(turns, start, end - start), lambda t: escape(t["text"]))
+        return F.struct(F.get(turns, start - 1)["role"].alias("role"), texts.alias("texts"))
 
+    return F.transform(starts, block)
 
-def _loss_spans(blocks: Column) -> Column:
-    """Start (from 1) and length, in code points, of each assistant text."""
-    spans = F.array().cast("array<struct<start:int,length:int>>")
 
-    def block(state: Column, one: Column) -> Column:
-        def text(inner: Column, escaped: Column) -> Column:
-            here = F.struct(inner["at"].alias("start"), F.length(escaped).alias("length"))
-            return F.struct((inner["at"] + F.length(escaped) + len(AND)).alias("at"),
-                            F.when(one["role"] == "assistant", F.concat(inner["spans"], F.array(here))).otherwise(inner["spans"]).alias("spans"))
+def _grouped(items: Column) -> Column:
+    """``items`` in consecutive groups of ``GROUP``, so that no step works through a whole long list for each item."""
+    last = F.greatest(F.floor((F.size(items) - 1) / GROUP), F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda g: F.slice(items, g * GROUP + 1, GROUP))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """For each number, the sum of all up to it."""
+    def sums(values: Column) -> Column:
+        add = lambda done, x: F.concat(done, F.array(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + x))
+        return F.aggregate(values, F.array().cast("array<int>"), add)
+
+    # Each group's own sums, then what all groups before it come to.
+    inner = F.transform(_grouped(numbers), sums)
+    placed = lambda groups: F.transform(F.array(sums(F.transform(groups, lambda g: F.coalesce(F.get(g, F.size(g) - 1), F.lit(0))))), lambda totals: F.transform(
+        groups, lambda g, k: F.transform(g, lambda x: x + F.coalesce(F.get(totals, k - 1), F.lit(0)))))
+    return F.flatten(F.flatten(F.flatten(F.transform(F.array(inner), placed))))
 
-        begin = F.struct((state["at"] + F.length(_opening(one["role"]))).alias("at"), state["spans"].alias("spans"))
-        end = F.aggregate(one["texts"], begin, text)
-        return F.struct((end["at"] - len(AND) + F.length(_closing(one["role"]))).alias("at"), end["spans"].alias("spans"))
 
-    return F.aggregate(blocks, F.struct(F.lit(1).alias("at"), spans.alias("spans")), block, lambda state: state["spans"])
+def _pieces(blocks: Column) -> Column:
+    """Each text's role and length, with the lengths of the marks right before and after it."""
+    def block(b: Column) -> Column:
+        def piece(text: Column, k: Column) -> Column:
+            before = F.when(k == 0, F.length(_opening(b["role"]))).otherwise(len(AND))
+            after = F.when(k == F.size(b["texts"]) - 1, F.length(_closing(b["role"]))).otherwise(0)
+            return F.struct(b["role"].alias("role"), before.alias("before"), F.length(text).alias("length"), after.alias("after"))
+
+        return F.transform(b["texts"], piece)
+
+    return F.flatten(F.transform(blocks, block))
+
+
+def _loss_spans(pieces: Column, ends: Column) -> Column:
+    """Start (from 1) and length, in code points, of each assistant text."""
+    span = lambda p, end: F.when(p["role"] == "assistant", F.struct((end - p["after"] - p["length"] + 1).alias("start"), p["length"].alias("length")))
+    return F.filter(F.zip_with(pieces, ends, span), lambda s: s.isNotNull())
 
 
 def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -86,9 +112,12 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     """
     one = F.struct(turns[turn].alias("turn"), F.coalesce(turns[role], F.lit("")).alias("role"), F.coalesce(turns[text], F.lit("")).alias("text"))
     blocks = (turns.select(turns[conversation].alias("id"), one.alias("one")).groupBy("id").agg(F.sort_array(F.collect_list("one")).alias("turns"))
-              .select("id", _merge(F.transform("turns", lambda t: F.struct(t["role"].alias("role"), escape(t["text"]).alias("text")))).alias("blocks")))
+              .select("id", "turns", _changes(F.col("turns")).alias("starts")).select("id", _merge(F.col("turns"), F.col("starts")).alias("blocks")))
     written = F.transform("blocks", lambda b: F.concat(_opening(b["role"]), F.array_join(b["texts"], AND), _closing(b["role"])))
-    return blocks.select(F.col("id").alias(conversation), F.array_join(written, "").alias("formatted"), _loss_spans(F.col("blocks")).alias("loss_spans"))
+    lengths = F.transform("pieces", lambda p: p["before"] + p["length"] + p["after"])
+    placed = (blocks.select("id", F.array_join(written, "").alias("formatted"), _pieces(F.col("blocks")).alias("pieces"))
+              .select("id", "formatted", "pieces", lengths.alias("lengths")).select("id", "formatted", "pieces", _running_sums(F.col("lengths")).alias("ends")))
+    return placed.select(F.col("id").alias(conversation), "formatted", _loss_spans(F.col("pieces"), F.col("ends")).alias("loss_spans"))
 
 
 def read_chat(formatted: Column) -> Column:
@@ -111,7 +140,14 @@ def read_chat(formatted: Column) -> Column:
 
 def learned_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, as it was before formatting."""
-    return F.array_join(F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"], s["length"]))), "")
+    def texts(group: Column) -> Column:
+        first, last = F.get(group, F.lit(0)), F.get(group, F.size(group) - 1)
+        # Cut out once for the whole group: finding a place means counting code points from the start.
+        stretch = F.substring(formatted, first["start"], last["start"] + last["length"] - first["start"])
+        cut = lambda text: F.transform(group, lambda s: unescape(F.substring(text, s["start"] - first["start"] + 1, s["length"])))
+        return F.array_join(F.flatten(F.transform(F.array(stretch), cut)), "")
+
+    return F.array_join(F.transform(_grouped(spans), texts), "")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
