@@ -21,6 +21,7 @@ from tessera.operators.layout import file_ranges, files_for, folder_bytes, read_
 from tessera.operators.merges import RANGE_WIDTH, latest_change, merge_into_ranges, store_in_ranges
 from tessera.operators.ranking import value_ranks
 from tessera.operators.repair import repair_posts, repair_report
+from tessera.operators.threads import thread_pages
 from tessera.plans.common import COMMENTS, POSTS, USERS, VOTES, load, output_dir, staged
 from tessera.sources import materialize, table_path, write_csv, write_parquet
 from tessera.sources.csv import POSTS_SCHEMA
@@ -693,3 +694,19 @@ def similar_question_check(spark: SparkSession, root: str, k: int = 5) -> DataFr
     known = posts.where(F.col("PostTypeId") == 1)
     return similar.most_similar(new.select(F.col("PostId").alias("id"), similar.question_text().alias("text")),
                                 known.select(F.col("Id").alias("id"), similar.question_text().alias("text")), k)
+
+
+def question_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Questions with their answers and all comments nested, stored in the order of question ids."""
+    posts = load(spark, root, POSTS, "Id", "PostTypeId", "ParentId", "CreationDate", "OwnerUserId", "Score", "Title", "Body")
+    out = output_dir(spark, "question_threads")
+    size = folder_bytes(spark, table_path(root, POSTS)) + folder_bytes(spark, table_path(root, COMMENTS))
+    write_clustered(thread_pages(posts, load(spark, root, COMMENTS)), out + "/table", ["question_id"], ["page"], files_for(size))
+    table = spark.read.parquet(out + "/table")
+    write_parquet(file_ranges(table, "question_id"), out + "/ranges")
+    return table
+
+
+def thread_of_question(spark: SparkSession, folder: str, question: int) -> DataFrame:
+    """One question's thread, page by page, from a ``folder`` that :func:`question_threads` wrote."""
+    return read_key(spark, folder + "/table", spark.read.parquet(folder + "/ranges"), "question_id", question).orderBy("page")
