@@ -153,3 +153,15 @@ def test_search_jobs_share_one_stored_index(spark, odd):
     urls = {r.query_id: r.wanted_url for r in spark.read.parquet(f"{odd}/search_queries.parquet").where("wanted_url is not null").collect()}
     assert {r.query_id: r.doc_id for r in compared.collect()} == {q: hashlib.md5(u.encode()).hexdigest() for q, u in urls.items()}
     assert plan.index(spark, odd).postings.inputFiles() == first
+
+
+def test_postings_are_made_text_by_text(spark):
+    docs = spark.createDataFrame([("a", "Cafés y café", "la red, la Red y el servidor"), ("b", None, "de la")], "doc_id string, title string, content string")
+    index = so.build_index(docs)
+    got = {(r["field"], r["term"], r["doc_id"]): (r["tf"], r["positions"]) for r in index.postings.collect()}
+    assert got == {("title", "caf", "a"): (1, [0]), ("title", "cafe", "a"): (1, [2]),
+                   ("content", "red", "a"): (2, [1, 3]), ("content", "servidor", "a"): (1, [6])}
+    assert {(r["field"], r["doc_id"]): r["length"] for r in index.lengths.collect()} == {
+        ("title", "a"): 2, ("content", "a"): 3, ("content", "b"): 0}
+    # Words are never shuffled to meet others of their text.
+    assert "Exchange" not in index.postings._jdf.queryExecution().executedPlan().toString()
