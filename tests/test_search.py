@@ -165,3 +165,11 @@ def test_postings_are_made_text_by_text(spark):
         ("title", "a"): 2, ("content", "a"): 3, ("content", "b"): 0}
     # Words are never shuffled to meet others of their text.
     assert "Exchange" not in index.postings._jdf.queryExecution().executedPlan().toString()
+
+
+def test_marking_analyses_each_word_once(monkeypatch):
+    fold, asked = so._fold, []
+    monkeypatch.setattr(so, "_fold", lambda token, analyzer: asked.append(token) or fold(token, analyzer))
+    whole, found = so.mark_text("el servidor " * 500, ["servidor"])
+    assert whole.count("<mark>servidor</mark>") == 500 and len(found) == 3
+    assert sorted(asked) == ["el", "servidor"]
