@@ -106,3 +106,17 @@ def test_classifiers_beat_chance(spark, medium):
     assert plan.rbf_svm_classifier(spark, medium).first()["accuracy"] >= 0.64
     m = plan.binary_metrics(spark, medium).first()
     assert m["roc_auc"] >= 0.7
+
+
+def test_summary_scores_each_row_once(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        asked.add(1)
+        return i / 10
+
+    rows = spark.range(10).select((F.col("id") % 2).cast("double").alias("label"), score("id").alias("score"))
+    auc, _, accuracy = mo.binary_summary(rows)
+    assert (round(auc, 12), accuracy) == (0.6, 0.6)
+    assert asked.value == 10
