@@ -3,6 +3,7 @@
 from tessera.sources.tables import read_table, table_path
 from tessera.sources.files import (
     materialize,
+    spread,
     staged,
     write_csv,
     write_json_lines,
@@ -14,6 +15,7 @@ __all__ = [
     "read_table",
     "table_path",
     "materialize",
+    "spread",
     "staged",
     "write_csv",
     "write_json_lines",

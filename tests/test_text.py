@@ -128,6 +128,21 @@ def test_approximate_knn_recall(spark, odd):
     assert rec.agg(F.avg("r")).first()[0] >= 0.9
 
 
+def test_large_cells_are_searched_in_parts(spark):
+    # Both cells are visited, a third of all vectors are copies; the parts together must give the exact answer.
+    rng = np.random.default_rng(5)
+    same = rng.normal(size=6).tolist()
+    docs = spark.createDataFrame([(f"d{i:03d}", same if i % 3 == 0 else rng.normal(size=6).tolist()) for i in range(150)],
+                                 "doc_id string, vector array<double>")
+    asked = docs.withColumnRenamed("doc_id", "query_id")
+    got = vo.knn_approx(docs, asked, 60, cells=2, rows_per_block=20)
+    rows = {(r["query_id"], r["rank"]): r for r in got.collect()}
+    assert len(rows) == 150 * 60
+    assert [rows["d000", k]["doc_id"] for k in range(1, 51)] == [f"d{i:03d}" for i in range(0, 150, 3)]
+    want = {(r["query_id"], r["rank"]): r["cosine"] for r in vo.knn(docs, asked, 60).collect()}
+    assert all(abs(r["cosine"] - want[at]) < 1e-9 for at, r in rows.items())
+
+
 def test_vector_jobs_run(spark, odd):
     emb = plan.article_embedding(spark, odd).first()
     assert abs(np.linalg.norm(emb["content_vector"]) - 1.0) < 1e-5
