@@ -41,6 +41,9 @@ LEAST_SPREAD = 0.3
 #: A task forgets the words it has scored beyond this many, which bounds its memory.
 REMEMBERED = 150_000
 
+#: Languages that share tables.  More would save searches but leave more of a table's cells empty.
+TOGETHER = 4
+
 
 def sequences(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """For each letter and end of each word: the ``order`` letters up to it
@@ -99,16 +102,36 @@ class Model:
         order = rows.shape[1]
         return _names(rows[:, order - k:order - 1])[-1] if k > 1 else np.zeros(len(rows), _U)
 
+
+class _Shared:
+    """Models of a few languages in common tables, so that one search serves them all."""
+
+    def __init__(self, models: list[Model]) -> None:
+        self.floor = np.array([m.floor for m in models])
+        self.seen = [self._join(tables, 0.0) for tables in zip(*(m.seen for m in models), strict=True)]
+        self.back = [self._join(tables, 1.0) for tables in zip(*(m.back for m in models), strict=True)]
+
+    @staticmethod
+    def _join(tables: tuple[tuple[np.ndarray, np.ndarray], ...], missing: float) -> tuple[np.ndarray, np.ndarray]:
+        """All names of ``tables``, sorted, with a column for each; the row after the last is for other names."""
+        names = np.unique(np.concatenate([name for name, _ in tables]))
+        values = np.full((len(names) + 1, len(tables)), missing)
+        for k, (name, value) in enumerate(tables):
+            values[np.searchsorted(names, name), k] = value
+        return names, values
+
     @staticmethod
-    def _find(table: tuple[np.ndarray, np.ndarray], names: np.ndarray, missing: float) -> np.ndarray:
-        at = np.minimum(np.searchsorted(table[0], names), len(table[0]) - 1)
-        return np.where(table[0][at] == names, table[1][at], missing)
+    def _find(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> np.ndarray:
+        names, values = table
+        at = np.searchsorted(names, wanted)
+        at[names[np.minimum(at, len(names) - 1)] != wanted] = len(names)
+        return values[at]
 
     def cost(self, lookups: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Negative log probability of each row's last letter given those before."""
-        chance = np.full(len(lookups[0][0]), self.floor)
+        """Negative log probability of each row's last letter given those before, a column for each language."""
+        chance = self.floor
         for (name, history), seen, back in zip(lookups, self.seen, self.back, strict=True):
-            chance = self._find(seen, name, 0.0) + self._find(back, history, 1.0) * chance
+            chance = self._find(seen, name) + self._find(back, history) * chance
         return -np.log(chance)
 
 
@@ -116,7 +139,8 @@ class Languages:
     """Models of several languages and the limits beyond which texts are rejected."""
 
     def __init__(self, models: dict[str, Model]) -> None:
-        self.names, self.models = sorted(models), models
+        self.names, self.order = sorted(models), next(iter(models.values())).order
+        self.tables = [_Shared([models[n] for n in self.names[k:k + TOGETHER]]) for k in range(0, len(models), TOGETHER)]
         self.usual = np.zeros(len(models))
         self.slack = np.full(len(models), np.inf)  # chance: shrinks with the root of the length
         self.spread = np.zeros(len(models))  # topic and style: the same a letter at any length
@@ -128,9 +152,9 @@ class Languages:
         if len(self.place) + len(new) > REMEMBERED:
             self.place, self.costs, new = {}, self.costs[:0], list(words)
         if new:
-            rows, word = sequences(new, next(iter(self.models.values())).order)
+            rows, word = sequences(new, self.order)
             lookups = _lookups(rows)
-            own = np.stack([np.bincount(word, self.models[n].cost(lookups), len(new)) for n in self.names], axis=1)
+            own = np.stack([np.bincount(word, cost, len(new)) for t in self.tables for cost in t.cost(lookups).T], axis=1)
             self.place.update(zip(new, range(len(self.costs), len(self.costs) + len(new)), strict=True))
             self.costs = np.concatenate((self.costs, own))
 

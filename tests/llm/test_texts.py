@@ -190,3 +190,23 @@ def test_deeply_nested_pages_take_linear_time():
     start = time.process_time()
     assert main_text("<div>x " * 20_000).count("x") == 20_000
     assert time.process_time() - start < 10
+
+
+def test_more_languages_hardly_cost_more_searches():
+    # Random letters, made up for the test, stand for the words of five languages.
+    rng = np.random.default_rng(1)
+    words = ["".join(w) for w in rng.choice(list("abcdefghijklmnop"), (60_000, 7))]
+    models = {}
+    for k in range(5):
+        rows, counts = np.unique(languages.sequences(words[k * 8_000:(k + 1) * 8_000], 5)[0], axis=0, return_counts=True)
+        models[f"l{k}"] = languages.Model(rows, counts.astype(float))
+    texts = [" ".join(words[k:k + 300]) for k in range(0, len(words), 300)]
+
+    def judge(names: list[str]) -> tuple[np.ndarray, float]:
+        found, start = languages.Languages({n: models[n] for n in names}), time.process_time()
+        return found.judge(texts)[0], time.process_time() - start
+
+    alone = [judge([n])[0][:, 0] for n in models]
+    np.testing.assert_allclose(judge(list(models))[0], np.stack(alone, axis=1), rtol=1e-12)
+    four = list(models)[:4]
+    assert min(judge(four)[1] for _ in range(3)) < 2.2 * min(judge(four[:1])[1] for _ in range(3))
