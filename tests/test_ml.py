@@ -120,3 +120,22 @@ def test_summary_scores_each_row_once(spark):
     auc, _, accuracy = mo.binary_summary(rows)
     assert (round(auc, 12), accuracy) == (0.6, 0.6)
     assert asked.value == 10
+
+
+def _in_one_partition(spark):
+    rows = spark.range(400).selectExpr("id % 7 AS a", "id % 5 AS b", "CAST(id % 7 > 3 AS int) AS y").coalesce(1)
+    return mo.assemble(rows, ["a", "b"], "y")
+
+
+def _partitions_fitted(monkeypatch, learner) -> list[int]:
+    """The number of partitions of each table that ``learner`` is fitted on from now on."""
+    fit, parts = learner.fit, []
+    monkeypatch.setattr(learner, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    return parts
+
+
+def test_forests_grow_on_all_cores_without_starting_at_the_root(spark, monkeypatch):
+    parts = _partitions_fitted(monkeypatch, mo.RandomForestClassifier)
+    model = mo.forest(_in_one_partition(spark), trees=3, depth=3, min_leaf=1)
+    assert parts == [spark.sparkContext.defaultParallelism]
+    assert model.getCacheNodeIds()
