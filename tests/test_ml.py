@@ -139,3 +139,10 @@ def test_forests_grow_on_all_cores_without_starting_at_the_root(spark, monkeypat
     model = mo.forest(_in_one_partition(spark), trees=3, depth=3, min_leaf=1)
     assert parts == [spark.sparkContext.defaultParallelism]
     assert model.getCacheNodeIds()
+
+
+def test_networks_train_on_all_cores(spark, monkeypatch):
+    parts = _partitions_fitted(monkeypatch, mo.MultilayerPerceptronClassifier)
+    data = _in_one_partition(spark)
+    mo.mlp_rounds(data, data, [2, 3, 2], rounds=1, iters_per_round=2)
+    assert parts == [spark.sparkContext.defaultParallelism]
