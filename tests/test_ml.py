@@ -123,7 +123,7 @@ def test_summary_scores_each_row_once(spark):
 
 
 def _in_one_partition(spark):
-    rows = spark.range(400).selectExpr("id % 7 AS a", "id % 5 AS b", "CAST(id % 7 > 3 AS int) AS y").coalesce(1)
+    rows = spark.range(mo.FEW_ROWS).selectExpr("id % 7 AS a", "id % 5 AS b", "CAST(id % 7 > 3 AS int) AS y").coalesce(1)
     return mo.assemble(rows, ["a", "b"], "y")
 
 
