@@ -12,11 +12,14 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +31,15 @@ from tessera.sources import read_table
 #: How texts are split before merging: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same for Python's own, faster ``re``, which has no classes ``\p{L}`` and ``\p{N}``.
+PLAIN_PATTERN = r""" ?[^\W\d_]+| ?\d+|'(?:[stmd]|re|ve|ll)| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
+
 #: A task remembers at most this many encoded pieces, besides those of the texts at hand.
 REMEMBERED = 150_000
 
+#: The rank of two tokens that do not join.
+NEVER = np.iinfo(np.int64).max
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a file of ``base64 rank`` lines."""
@@ -94,8 +103,32 @@ def replay(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
     return out
 
 
-def mergeable(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of tokens that join to a token, sorted (left << 32 | right), and that token's rank."""
+@cache
+def splitter(pattern: str = PATTERN) -> Callable[[str], list[str]]:
+    """A function that cuts a text into the matches of ``pattern``.
+
+    With the usual pattern, ``re`` cuts all texts but those that hold a
+    character which it puts in another class than ``regex`` does, such as a
+    fraction, or one beyond the basic plane.
+    """
+    exact = regex.compile(pattern).findall
+    if pattern != PATTERN:
+        return exact
+    basic = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x10000))))
+    classes = ((r"[^\W\d_]", r"\p{L}"), (r"\d", r"\p{N}"), (r"\s", r"\s"))
+    unlike = set().union(*(set(re.findall(a, basic)) ^ set(regex.findall(b, basic)) for a, b in classes))
+    differs = re.compile(f"[{re.escape(''.join(sorted(unlike)))}\U00010000-\U0010FFFF]").search
+    ascii_only, plain = re.compile(PLAIN_PATTERN, re.ASCII).findall, re.compile(PLAIN_PATTERN).findall
+
+    def split(text: str) -> list[str]:
+        return ascii_only(text) if text.isascii() else exact(text) if differs(text) else plain(text)
+
+    return split
+
+
+def mergeable(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of tokens that join to a token, sorted (left << 32 | right), and that token's rank;
+    then the ranks of all pairs of bytes (first << 8 | second), the largest integer where they do not join."""
     pairs = {}
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
@@ -104,36 +137,36 @@ def mergeable(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
                 pairs[left << 32 | right] = rank
     names = np.fromiter(pairs, np.int64, len(pairs))
     order = np.argsort(names)
-    return names[order], np.fromiter(pairs.values(), np.int64, len(pairs))[order]
+    of_bytes = np.array([ranks.get(bytes((a, b)), NEVER) for a in range(256) for b in range(256)], np.int64)
+    return names[order], np.fromiter(pairs.values(), np.int64, len(pairs))[order], of_bytes
 
 
-def replay_short(words: list[bytes], ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
+def replay_short(words: list[bytes], ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[bytes]:
     """The same ids as ``replay``, packed as 32-bit integers, for many short words at once.
 
     Every round applies the lowest-ranked merge of each unfinished word and
     looks up only the pairs beside merged tokens again.
     """
-    names, merged = pairs
-    never = np.iinfo(np.int64).max
+    names, merged, of_bytes = pairs
 
     def look_up(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left << 32 | right
         at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
-        return np.where(names[at] == wanted, merged[at], never)
+        return np.where(names[at] == wanted, merged[at], NEVER)
 
     single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-    token = single[np.frombuffer(b"".join(words), np.uint8)]
+    letters = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+    token = single[letters]
     word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
-    rank = np.full(len(token), never)
-    inside = np.flatnonzero(word[1:] == word[:-1])
-    rank[inside] = look_up(token[inside], token[inside + 1])
+    rank = np.full(len(token), NEVER)
+    rank[:-1] = np.where(word[1:] == word[:-1], of_bytes[letters[:-1] << 8 | letters[1:]], NEVER)
     done = [(word[:0], token[:0])]
     again = set()
     while len(token):
         first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
         sizes = np.diff(np.append(first, len(token)))
         least = np.minimum.reduceat(rank, first)
-        open_ = np.repeat(least < never, sizes)
+        open_ = np.repeat(least < NEVER, sizes)
         done.append((word[~open_], token[~open_]))
         token, word, rank, lowest = token[open_], word[open_], rank[open_], np.repeat(least, sizes)[open_]
         if not len(token):
@@ -147,8 +180,10 @@ def replay_short(words: list[bytes], ranks: dict[bytes, int], pairs: tuple[np.nd
         stays[at + 1] = False
         place = np.cumsum(stays) - 1
         token, word, rank, lowest = token[stays], word[stays], rank[stays], lowest[stays]
-        beside = np.unique(np.concatenate((place[at], np.maximum(place[at] - 1, 0))))
-        rank[beside] = never
+        near = np.zeros(len(token), bool)
+        near[place[at]] = near[np.maximum(place[at] - 1, 0)] = True
+        beside = np.flatnonzero(near)
+        rank[beside] = NEVER
         beside = beside[beside + 1 < len(token)]
         beside = beside[word[beside] == word[beside + 1]]
         rank[beside] = look_up(token[beside], token[beside + 1])
@@ -174,7 +209,7 @@ class _Pieces(dict):
     text uses until the next time are forgotten, so frequent pieces stay.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]) -> None:
+    def __init__(self, ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
         super().__init__()
         self.ranks, self.pairs = ranks, pairs
         self.old: dict[str, bytes] = {}
@@ -215,7 +250,7 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = PATTERN
 
     @F.arrow_udf(BinaryType())
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, known = regex.compile(pattern).findall, _Pieces(*shared.value)
+        split, known = splitter(pattern), _Pieces(*shared.value)
         for texts in _few(batches):
             cut = [split(t) if t else [] for t in texts.to_pylist()]
             known.learn(set().union(*cut))
@@ -230,9 +265,15 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]):
 
     @F.arrow_udf(BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: t for t, rank in shared.value.items()}.__getitem__
+        by_rank = {rank: token for token, rank in shared.value.items()}
+        tokens = pa.array(map(by_rank.get, range(max(by_rank, default=-1) + 1)), pa.binary())
         for packed in _few(batches):
-            yield pa.array([b"".join(map(token, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in packed], pa.binary())
+            rows = [ids or b"" for ids in packed.to_pylist()]
+            found = tokens.take(pa.array(np.frombuffer(b"".join(rows), "<u4")))
+            if found.null_count:
+                raise KeyError("an id without a token")
+            begins = np.cumsum([0, *(len(ids) // 4 for ids in rows)], dtype=np.int32)
+            yield pc.binary_join(pa.ListArray.from_arrays(begins, found), b"")
 
     return decode
 

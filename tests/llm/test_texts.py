@@ -1,14 +1,16 @@
 """Token ids, languages, chats, web pages and source mixing on small invented rows."""
 
+import random
 import time
 import zlib
 
 import numpy as np
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from tessera.llm import byte_pairs, languages
-from tessera.llm.byte_pairs import PATTERN, decoded, encode_texts, mergeable, ranks_file, read_ranks, replay, replay_short
+from tessera.llm.byte_pairs import PATTERN, decoded, encode_texts, mergeable, ranks_file, read_ranks, replay, replay_short, splitter
 from tessera.llm.chats import format_chats, learned_text, read_chat
 from tessera.llm.languages import fit, known_languages, predictor
 from tessera.llm.main_text import main_text
@@ -25,6 +27,15 @@ def test_ids_equal_the_public_encoder_and_decode_to_the_text(spark):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_texts_are_cut_as_the_pattern_says_whatever_their_characters():
+    cut, pick = splitter(), random.Random(3)
+    # Letters, digits, fractions, numerals, separators and signs, mixed at random for this test.
+    signs = "aZ09 \n\t'_-.²½Ⅷé中文一\x1c\x1f\x85\u2003\u0663ß\u0301😀𝐀𝟙srelv  "
+    texts = ["".join(pick.choices(signs, k=pick.randint(0, 12))) for _ in range(5000)]
+    assert [cut(t) for t in texts] == [regex.findall(PATTERN, t) for t in texts]
+    assert splitter(r"\w")("a b") == ["a", "b"]
+
+
 def test_merges_in_rounds_equal_the_public_encoder():
     ranks = read_ranks(ranks_file())
     public = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
